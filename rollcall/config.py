@@ -47,3 +47,35 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A folder no earlier run used, for runs that must start from empty state."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rollcall`` importable in the session's Python workers.
+
+    Jobs that run Python on executors (data sources, ``mapInArrow`` steps and
+    state functions) call this first. The package is zipped once per
+    application and added with ``addPyFile``, which Spark distributes to every
+    executor; a worker that can already import the package is unaffected.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="rollcall-code-")
+    zpath = os.path.join(out_dir, "rollcall.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("rollcall", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)

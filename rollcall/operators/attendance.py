@@ -294,3 +294,20 @@ def student_ada(fact: DataFrame, students: DataFrame) -> DataFrame:
     return ranked.select(*STUDENT_KEYS, "enrolled", "present", "absent", "ada", "ada_rank").orderBy(
         "school_abbrev", "grade_level", F.asc_nulls_last("ada_rank"), "student_number"
     )
+
+
+def school_ytd(fact: DataFrame, grain=SCHOOL_GRAIN) -> DataFrame:
+    """Daily enrolled and present sums with year-to-date running sums and ADA per grain."""
+    daily = fact.dropna(subset=["date", *grain]).groupBy("date", *grain).agg(
+        F.sum("enrolled").cast("long").alias("enrolled"), F.sum("present").cast("double").alias("present")
+    )
+    w = Window.partitionBy(*grain).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = daily.select(
+        "date",
+        *grain,
+        "enrolled",
+        "present",
+        F.sum("present").over(w).cast("double").alias("ytd_present"),
+        F.sum("enrolled").over(w).cast("long").alias("ytd_enrolled"),
+    )
+    return out.withColumn("ytd_ada", ada(F.col("ytd_present"), F.col("ytd_enrolled")))

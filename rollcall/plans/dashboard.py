@@ -184,3 +184,210 @@ def school_year_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         tid.alias("termid"),
         cal.year_id(tid).alias("yearid"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Staging, publishing and the whole dashboard job.
+
+
+def _stage(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    from rollcall.config import job_dir
+    from rollcall.sinks.files import replace_table
+
+    path = job_dir(spark, "staged", name)
+    replace_table(df, path)
+    return spark.read.parquet(path)
+
+
+def extract_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the student columns of the dashboard, replacing the previous staged table."""
+    return _stage(spark, "students", ex.extract_students(read_table(spark, base_dir, "sis_students")))
+
+
+def extract_attendance(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stage the current year's daily marks."""
+    marks = ex.extract_attendance(read_table(spark, base_dir, "attendance_marks"), year_id_for(as_of))
+    return _stage(spark, "attendance", marks)
+
+
+def extract_att_code(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stage the current year's attendance codes."""
+    codes = ex.extract_att_code(read_table(spark, base_dir, "attendance_code"), year_id_for(as_of))
+    return _stage(spark, "att_code", codes)
+
+
+def extract_membership(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stage the current year's membership calendar."""
+    m = ex.extract_membership(read_table(spark, base_dir, "membership_days"), year_id_for(as_of))
+    return _stage(spark, "membership", m)
+
+
+def extract_terms(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stage the current year's terms."""
+    return _stage(spark, "terms", ex.extract_terms(read_table(spark, base_dir, "school_terms"), year_id_for(as_of)))
+
+
+def export_attend_student_ipc(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the student-day fact as Arrow IPC files (one per partition) and return the export read back."""
+    from rollcall.config import job_dir, ship_package
+    from rollcall.sinks import arrow_ipc
+    from rollcall.sinks.files import current_run, publish_run
+
+    ship_package(spark)
+    arrow_ipc.register(spark)
+    root = job_dir(spark, "exports", "attend_student_ipc")
+    fact = attend_student(spark, base_dir, as_of)
+    publish_run(spark, root, lambda run: fact.write.format(arrow_ipc.FORMAT_NAME).mode("append").save(run))
+    return spark.read.format(arrow_ipc.FORMAT_NAME).load(current_run(spark, root))
+
+
+MART_NAMES = (
+    "attend_student",
+    "attend_date_school",
+    "attend_date_school_grade",
+    "attend_date_grade_hr",
+    "ada_weekly_school",
+    "ada_weekly_school_grade",
+    "ada_weekly_grade_hr",
+    "attend_student_ytd",
+)
+
+
+def build_marts(inputs: DashboardInputs, fact: DataFrame) -> dict[str, DataFrame]:
+    """The eight dashboard marts from one fact; the three daily grains come from one aggregation."""
+    quarters = att.quarter_by_day(inputs.terms)
+    grains = att.all_grain_totals(fact)
+    marts: dict[str, DataFrame] = {"attend_student": fact}
+    for mart, grain_name, grain, weekly in (
+        ("attend_date_school", "school", att.SCHOOL_GRAIN, "ada_weekly_school"),
+        ("attend_date_school_grade", "grade", att.GRADE_GRAIN, "ada_weekly_school_grade"),
+        ("attend_date_grade_hr", "homeroom", att.HOMEROOM_GRAIN, "ada_weekly_grade_hr"),
+    ):
+        daily = grains.where(F.col("grain") == grain_name).select("date", *grain, "enrolled", "present", "absent")
+        marts[mart] = att.attend_daily(daily, grain, quarters)
+        marts[weekly] = att.running_ada(marts[mart], grain)
+    marts["attend_student_ytd"] = att.student_ada(fact, inputs.students)
+    return marts
+
+
+def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Whole dashboard job: stage, build the fact once, publish the eight marts; returns rows per mart.
+
+    The fact is written once to the job folder and re-read, which cuts its
+    lineage: every mart starts from the written table, and a lost executor
+    recomputes from there. Each mart replaces its previous folder whole.
+    """
+    from rollcall.config import job_dir
+    from rollcall.sinks.files import replace_table
+
+    inputs = load_inputs(spark, base_dir, as_of)
+    root = job_dir(spark, "dashboard")
+    fact_path = f"{root}/work/attend_student"
+    replace_table(fact_of(inputs, as_of), fact_path)
+    fact = spark.read.parquet(fact_path)
+    counts = []
+    for name, df in build_marts(inputs, fact).items():
+        path = f"{root}/marts/{name}"
+        replace_table(df, path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "mart string, rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reports.
+
+
+def quarter_ada_by_school(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Totals and ADA per school and quarter from the daily school rows."""
+    from rollcall.operators.reports import quarter_totals
+
+    return quarter_totals(attend_date_school(spark, base_dir, as_of))
+
+
+def chronic_absence_by_school(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Active students per school with year-to-date ADA below 90, and their share."""
+    from rollcall.operators.reports import chronic_absence
+
+    return chronic_absence(attend_student_ytd(spark, base_dir, as_of))
+
+
+def absence_streaks(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Runs of three or more consecutive absent school days per student record."""
+    from rollcall.operators import reports
+
+    return reports.absence_streaks(attend_student(spark, base_dir, as_of))
+
+
+def absence_code_mix(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows and distinct students per school, week and daily code."""
+    from rollcall.operators import reports
+
+    return reports.absence_code_mix(attend_student(spark, base_dir, as_of))
+
+
+def approx_weekly_students(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate distinct enrolled students per school and week."""
+    from rollcall.operators import reports
+
+    return reports.approx_weekly_students(attend_student(spark, base_dir, as_of))
+
+
+def approx_ada_percentiles(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of active students' ADA per school."""
+    from rollcall.operators import reports
+
+    return reports.approx_ada_percentiles(attend_student_ytd(spark, base_dir, as_of))
+
+
+# ---------------------------------------------------------------------------
+# Data checks.
+
+
+def double_marked_days(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Student-days of the current year with two or more distinct daily marks."""
+    from rollcall.operators import quality
+
+    return quality.double_marked_days(read_table(spark, base_dir, "attendance_marks"), year_id_for(as_of))
+
+
+def mark_quarantine(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Validate current-year daily marks: passing marks go to a clean table, failing ones to quarantine.
+
+    Returns the quarantine table (failing marks with their first failed check).
+    """
+    from rollcall.config import job_dir
+    from rollcall.operators import quality
+    from rollcall.sinks.files import replace_table
+
+    checked = quality.classify_marks(
+        read_table(spark, base_dir, "attendance_marks"),
+        read_table(spark, base_dir, "attendance_code"),
+        read_table(spark, base_dir, "membership_days"),
+        year_id_for(as_of),
+        as_of,
+    )
+    root = job_dir(spark, "marks_check")
+    classified = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    replace_table(classified, f"{root}/classified", partition_by=["outcome"])
+    q = spark.read.parquet(f"{root}/classified").where(F.col("outcome") == "quarantine")
+    return q.select("id", "studentid", "schoolid", "att_date", "reason")
+
+
+def membership_anomalies(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Data-quality counts over the membership calendar."""
+    from rollcall.operators import quality
+
+    return quality.membership_anomalies(
+        read_table(spark, base_dir, "membership_days"),
+        read_table(spark, base_dir, "sis_students"),
+        read_table(spark, base_dir, "school_list"),
+        as_of,
+        year_id_for(as_of),
+    )
+
+
+def duplicate_active_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student numbers held by more than one active SIS record."""
+    from rollcall.operators import quality
+
+    return quality.duplicate_active_students(read_table(spark, base_dir, "sis_students"))

@@ -1 +1 @@
-"""sinks of the rollcall package."""
+"""Writers: whole-table and per-partition overwrites, JSON mirrors and Arrow IPC exports."""

@@ -40,14 +40,25 @@ def _norm(v):
     return v
 
 
-def spark_rows(df):
-    return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
+def _canon_json(v):
+    import json
 
+    return None if v is None else json.dumps(json.loads(v), sort_keys=True)
 
-def assert_same_rows(df, base_dir: str, sql: str, check_order: bool = False):
-    s_cols, s_rows = spark_rows(df)
+
+def _rows(cols, rows, json_cols):
+    idx = {i for i, c in enumerate(cols) if c in json_cols}
+    return [tuple(_canon_json(x) if i in idx else _norm(x) for i, x in enumerate(r)) for r in rows]
+
+
+def spark_rows(df, json_cols=("record",)):
+    return df.columns, _rows(df.columns, df.collect(), json_cols)
+
+
+def assert_same_rows(df, base_dir: str, sql: str, check_order: bool = False, json_cols=("record",)):
+    s_cols, s_rows = spark_rows(df, json_cols)
     d_cols, d_rows = duck_rows(base_dir, sql)
-    d_rows = [tuple(_norm(x) for x in r) for r in d_rows]
+    d_rows = _rows(d_cols, d_rows, json_cols)
     assert s_cols == d_cols, (s_cols, d_cols)
     if check_order:
         assert s_rows == d_rows

@@ -11,3 +11,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     The scan is lazy: later selects and filters are pushed into the Parquet reader.
     """
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow table ``name`` as a stream of files ``<base_dir>/<name>*.parquet``.
+
+    New files landing in ``base_dir`` under that name are picked up by later
+    micro-batches; the schema is taken from the files present now.
+    """
+    base = base_dir.rstrip("/")
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(base).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base)

@@ -24,18 +24,16 @@ def year_id_for(day: dt.date) -> int:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, state and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. A session without one gets a
-    fresh folder under the system temporary folder, which suits local runs only.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the SparkContext). A session with neither gets a fresh folder under the
+    system temporary folder, which suits local runs only.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         import tempfile
 
-        path = tempfile.mkdtemp(prefix="rollcall-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -1,27 +1,32 @@
-"""Read the raw Parquet tables of a data folder."""
+"""Read the raw Parquet tables of a data folder.
+
+A table ``name`` is stored in ``base_dir`` as ``name.parquet`` (a file or a
+folder) or as parts ``name-<part>.parquet`` landed one after another.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+def _pattern(name: str) -> str:
+    return f"{name}{{.parquet,-*.parquet}}"
 
-    The scan is lazy: later selects and filters are pushed into the Parquet reader.
-    """
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``base_dir``; the scan is lazy, so selects and filters reach the Parquet reader."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{_pattern(name)}")
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow table ``name`` as a stream of files ``<base_dir>/<name>*.parquet``.
+    """Follow table ``name`` in ``base_dir`` as a stream of files.
 
-    New files landing in ``base_dir`` under that name are picked up by later
-    micro-batches; the schema is taken from the files present now.
+    Parts landing later are picked up by later micro-batches; the schema is
+    taken from the files present now.
     """
     base = base_dir.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(base).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    schema = read_table(spark, base, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", _pattern(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base)

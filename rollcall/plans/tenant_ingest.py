@@ -60,7 +60,9 @@ def mirror_tenant_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "tenant_mirror", dataset_key(base_dir))
     raw = responses(spark, base_dir)
     replace_table(tn.failed_responses(raw), f"{root}/failed_responses")
-    rows = tn.mirror_rows(raw)
+    # Unwrapped once into a work table: publishing, counting and the result read it.
+    replace_table(tn.mirror_rows(raw), f"{root}/work/rows")
+    rows = spark.read.parquet(f"{root}/work/rows")
     publish_slices(rows, f"{root}/slices")
     replace_table(tn.slice_counts(rows), f"{root}/slice_counts")
     return rows.select(*tn.MIRROR_COLUMNS)

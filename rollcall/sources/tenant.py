@@ -27,18 +27,20 @@ def parse_envelope(responses: DataFrame) -> DataFrame:
     """Add ``_env`` (parsed envelope), ``_has_deleted`` (body has a ``deleted_data`` key) and ``good``.
 
     A response is good when ``http_status = 200`` and its body is a JSON object
-    with a ``data`` array. Elements stay JSON text, so nested values are kept intact.
+    with a ``data`` array. Elements stay JSON text, so nested values are kept
+    intact. The body is parsed once; only a body whose ``deleted_data`` is
+    JSON null has its top-level keys read again.
     """
     body = F.col("body")
-    env = F.from_json(body, _ENVELOPE)
-    keys = F.json_object_keys(body)
-    out = responses.withColumn("_env", env).withColumn(
-        "_has_deleted", F.coalesce(F.array_contains(keys, "deleted_data"), F.lit(False))
+    out = responses.withColumn("_env", F.from_json(body, _ENVELOPE))
+    dd = F.col("_env.deleted_data")
+    has_deleted = (
+        F.when(dd.isNotNull(), F.lit(True))
+        .when(body.contains('"deleted_data"'), F.coalesce(F.array_contains(F.json_object_keys(body), "deleted_data"), F.lit(False)))
+        .otherwise(F.lit(False))
     )
-    good = (F.col("http_status") == 200) & F.col("_env.data").isNotNull() & F.coalesce(
-        F.array_contains(keys, "data"), F.lit(False)
-    )
-    return out.withColumn("good", good)
+    good = F.coalesce((F.col("http_status") == 200) & F.col("_env.data").isNotNull(), F.lit(False))
+    return out.withColumn("_has_deleted", has_deleted).withColumn("good", good)
 
 
 def slice_date(endpoint: Column, sdt: Column) -> Column:
@@ -58,19 +60,19 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def choose_slices(parsed: DataFrame) -> DataFrame:
+def choose_slices(responses: DataFrame) -> DataFrame:
     """Per slice, the good response with the latest ``fetched_at`` (ties: larger id) that yields rows.
 
-    The choice aggregates narrow columns only (partial aggregation per task);
-    the bodies of the chosen responses are then kept with a semi join.
+    The choice aggregates narrow columns only (partial aggregation per task).
+    The chosen ids then select their raw responses with a semi join, and only
+    those bodies are parsed again for unwrapping.
     """
-    cand = parsed.where(F.col("good") & (yielded_rows(F.col("_env")) > 0)).withColumn(
-        "slice_date", slice_date(F.col("endpoint"), F.col("sdt"))
-    )
-    chosen = cand.groupBy("tenant", "endpoint", "slice_date").agg(
+    cand = parse_envelope(responses).where(F.col("good") & (yielded_rows(F.col("_env")) > 0))
+    chosen = cand.groupBy("tenant", "endpoint", slice_date(F.col("endpoint"), F.col("sdt")).alias("slice_date")).agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
     )
-    return cand.join(chosen.select("response_id"), "response_id", "left_semi")
+    picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
+    return parse_envelope(picked).withColumn("slice_date", slice_date(F.col("endpoint"), F.col("sdt")))
 
 
 def unwrap(chosen: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def unwrap(chosen: DataFrame) -> DataFrame:
 
 def mirror_rows(responses: DataFrame) -> DataFrame:
     """All published rows: unwrap the chosen response of every slice that has rows."""
-    return unwrap(choose_slices(parse_envelope(responses)))
+    return unwrap(choose_slices(responses))
 
 
 def slice_counts(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ CHOICE_SCHEMA = "tenant string, endpoint string, slice_date date, response_id bi
 
 def batch_best(batch: DataFrame) -> DataFrame:
     """Per slice, the batch's best good response that yields rows, with its parsed envelope."""
-    return tn.choose_slices(tn.parse_envelope(batch))
+    return tn.choose_slices(batch)
 
 
 def improved(best: DataFrame, choices: DataFrame | None) -> DataFrame:

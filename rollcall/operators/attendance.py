@@ -83,12 +83,14 @@ def attend_student(
     never match.
     """
     spine = membership.where(F.col("date") <= F.lit(as_of)).select("studentid", "schoolid", "date", "grade_level")
+    # The school join is a broadcast map-side filter: rows of unlisted schools
+    # are dropped before the spine is shuffled for the mark join.
+    spine = spine.join(broadcast_fixed(schools.select("schoolid", "school_name", "school_abbrev")), "schoolid", "inner")
     marks = coded_marks(attendance, codes, policy)
     fact = spine.join(marks, ["studentid", "date"], "left")
 
     stu = students.select(F.col("id").alias("studentid"), "student_number", "lastfirst", "home_room")
     fact = fact.join(stu, "studentid", "left")
-    fact = fact.join(broadcast_fixed(schools.select("schoolid", "school_name", "school_abbrev")), "schoolid", "inner")
 
     code = F.col("att_code")
     fact = fact.withColumn("enrolled", enrolled_of(code, policy)).withColumn("present", present_of(code, policy))

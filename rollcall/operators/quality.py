@@ -112,3 +112,32 @@ def duplicate_active_students(students: DataFrame) -> DataFrame:
         F.transform("_recs", lambda r: r["id"]).alias("ids"),
         F.transform("_recs", lambda r: r["schoolid"]).alias("schoolids"),
     )
+
+
+def daily_code_reconciliation(sis_codes: DataFrame, platform_codes: DataFrame) -> DataFrame:
+    """Student-days where the SIS daily codes and the behaviour platform's daily codes disagree.
+
+    Both inputs have ``student_number``, ``date`` and ``code``. Each side is
+    reduced to its sorted distinct codes per student-day (bounded per key), then
+    the two meet in one full outer join on the student-day. ``outcome`` is
+    ``only_sis``, ``only_platform`` or ``different``; agreeing days give no row.
+    """
+
+    def codes_per_day(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.where(F.col("student_number").isNotNull() & F.col("date").isNotNull())
+            .groupBy("student_number", "date")
+            .agg(F.array_sort(F.collect_set("code")).alias(name))
+        )
+
+    s = codes_per_day(sis_codes, "sis_codes")
+    p = codes_per_day(platform_codes, "platform_codes")
+    j = s.join(p, ["student_number", "date"], "full")
+    outcome = (
+        F.when(F.col("platform_codes").isNull(), F.lit("only_sis"))
+        .when(F.col("sis_codes").isNull(), F.lit("only_platform"))
+        .when(F.col("sis_codes") != F.col("platform_codes"), F.lit("different"))
+    )
+    return j.withColumn("outcome", outcome).where(F.col("outcome").isNotNull()).select(
+        "student_number", "date", "sis_codes", "platform_codes", "outcome"
+    )

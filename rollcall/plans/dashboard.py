@@ -253,10 +253,14 @@ MART_NAMES = (
 )
 
 
-def build_marts(inputs: DashboardInputs, fact: DataFrame) -> dict[str, DataFrame]:
-    """The eight dashboard marts from one fact; the three daily grains come from one aggregation."""
+def build_marts(inputs: DashboardInputs, fact: DataFrame, grains: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight dashboard marts from one fact; the three daily grains come from one aggregation.
+
+    ``grains`` may be passed in already computed (for example written and
+    re-read), otherwise it is derived from ``fact``.
+    """
     quarters = att.quarter_by_day(inputs.terms)
-    grains = att.all_grain_totals(fact)
+    grains = att.all_grain_totals(fact) if grains is None else grains
     marts: dict[str, DataFrame] = {"attend_student": fact}
     for mart, grain_name, grain, weekly in (
         ("attend_date_school", "school", att.SCHOOL_GRAIN, "ada_weekly_school"),
@@ -273,9 +277,10 @@ def build_marts(inputs: DashboardInputs, fact: DataFrame) -> dict[str, DataFrame
 def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Whole dashboard job: stage, build the fact once, publish the eight marts; returns rows per mart.
 
-    The fact is written once to the job folder and re-read, which cuts its
-    lineage: every mart starts from the written table, and a lost executor
-    recomputes from there. Each mart replaces its previous folder whole.
+    The fact and the all-grain daily totals are each written once to the job
+    folder and re-read, which cuts their lineage: every mart starts from a
+    written table, and a lost executor recomputes from there. Each mart
+    replaces its previous folder whole.
     """
     from rollcall.config import job_dir
     from rollcall.sinks.files import replace_table
@@ -285,8 +290,10 @@ def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     fact_path = f"{root}/work/attend_student"
     replace_table(fact_of(inputs, as_of), fact_path)
     fact = spark.read.parquet(fact_path)
+    grains_path = f"{root}/work/all_grains"
+    replace_table(att.all_grain_totals(fact), grains_path)
     counts = []
-    for name, df in build_marts(inputs, fact).items():
+    for name, df in build_marts(inputs, fact, spark.read.parquet(grains_path)).items():
         path = f"{root}/marts/{name}"
         replace_table(df, path)
         counts.append((name, spark.read.parquet(path).count()))

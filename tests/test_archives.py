@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import math
 import os
 import zipfile
 from collections import Counter
@@ -90,3 +91,30 @@ def test_quoted_fields_and_header_only(spark, tmp_path):
     counts = {r.table: r.rows for r in assessments.archive_row_counts(spark, base).collect()}
     assert counts == {"StudentsBySchool": 1, "ClassAssignments": 1, "ProgramAssignments": 0}
     assert [r.archive_id for r in assessments.archive_terms(spark, base).collect()] == [1]
+
+
+def test_scores_by_school_matches_standard_library(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    good, kept = brute_force(base)
+    groups = {}
+    for aid in kept:
+        hdr, data = good[aid]["tables"]["AssessmentResults"]
+        slug = good[aid]["term"].replace(" ", "_").replace("-", "_")
+        for row in data:
+            rec = dict(zip(hdr, row))
+            try:
+                score = float(rec["Score"].strip())
+            except ValueError:
+                continue
+            if math.isnan(score) or math.isinf(score):
+                continue
+            groups.setdefault((slug, rec["SchoolName"], rec["Subject"]), []).append((rec["StudentID"], score))
+    got = {(r.term_slug, r.SchoolName, r.Subject): r for r in assessments.assessment_scores_by_school(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        r = got[k]
+        scores = [v for _, v in vals]
+        assert r.results == len(vals)
+        assert r.students == len({s for s, _ in vals})
+        assert math.isclose(r.mean_score, sum(scores) / len(scores), rel_tol=1e-12)
+        assert r.max_score == max(scores)

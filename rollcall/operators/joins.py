@@ -1,32 +1,18 @@
-"""Join helpers that keep broadcasts to sides of a known or checked size."""
+"""Join helper that keeps broadcasts to sides whose size the data model fixes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest growing side, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def broadcast_fixed(df: DataFrame) -> DataFrame:
     """Broadcast a dimension whose size is fixed by the data model, not by the data volume.
 
     Use it only for tables such as the school list, the code table or the term
     table (rows per school and year), and for tables derived from them whose
-    size is bounded by the calendar. Growing tables go through
-    :func:`bounded_broadcast` or are left to the planner.
+    size is bounded by the calendar. Growing tables are left to the planner,
+    which broadcasts them only under ``spark.sql.autoBroadcastJoinThreshold``
+    and otherwise shuffles both sides; AQE can still switch from runtime sizes.
     """
     return F.broadcast(df)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (one small job). A larger side
-    is returned unhinted, so the planner falls back to a shuffle join, and AQE
-    may still switch strategy from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT_AS_OF, year_id_for
 from rollcall.functions import calendar as cal
-from rollcall.functions.rates import ada, ratio
+from rollcall.functions.rates import ada
 from rollcall.operators import attendance as att
 from rollcall.operators import extracts as ex
 from rollcall.sources.tables import read_table

@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT_AS_OF, job_dir, ship_package, year_id_for
+from rollcall.config import DEFAULT_AS_OF, job_dir, year_id_for
 from rollcall.operators import extracts as ex
 from rollcall.plans.tenant_ingest import dataset_key, publish_slices
 from rollcall.schemas import MARK_COLUMNS
 from rollcall.sources import tenant as tn
-from rollcall.sources.tables import read_table, read_table_stream
+from rollcall.sources.tables import read_table_stream
 from rollcall.streaming import marks as sm
 from rollcall.streaming import tenant as st
 from rollcall.streaming.runner import run_available

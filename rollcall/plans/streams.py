@@ -23,6 +23,8 @@ from rollcall.streaming import tenant as st
 from rollcall.streaming.runner import run_available
 
 STATE_VERSION = "v1"
+# Landed files per micro-batch: bounds what one batch, and one key within it, holds.
+FILES_PER_TRIGGER = 64
 MARK_SCHEMA = (
     "id bigint, studentid bigint, schoolid bigint, att_date date, attendance_codeid bigint, yearid int, "
     "att_mode_code string, periodid bigint, ccid bigint, att_comment string, transaction_date timestamp, whomodifiedid bigint"
@@ -37,7 +39,7 @@ def _root(spark: SparkSession, base_dir: str, job: str) -> str:
     return job_dir(spark, "streams", STATE_VERSION, job, dataset_key(base_dir))
 
 
-def merge_marks_incremental(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def merge_marks_incremental(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Upsert attendance marks by id as they land; returns the current table (latest version per id)."""
     root = _root(spark, base_dir, "merge_marks")
     marks = read_table_stream(spark, base_dir, "attendance_marks", max_files_per_trigger).select(*MARK_COLUMNS)
@@ -50,7 +52,7 @@ def merge_marks_incremental(spark: SparkSession, base_dir: str, max_files_per_tr
 
 
 def stream_daily_totals(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
+    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Daily school totals kept current as marks land: each batch recomputes only the rows it touches."""
     from rollcall.plans.dashboard import load_inputs
@@ -76,7 +78,7 @@ def stream_daily_totals(
     return sm.read_latest_totals(spark, f"{root}/totals")
 
 
-def stream_tenant_ingest(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_tenant_ingest(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Consume landed tenant responses as they arrive and keep each published slice at its best response."""
     root = _root(spark, base_dir, "tenant_ingest")
     responses = read_table_stream(spark, base_dir, "tenant_responses", max_files_per_trigger)

@@ -44,9 +44,10 @@ def publish_slices(rows: DataFrame, path: str) -> None:
     """
     from rollcall.sinks.files import replace_partitions
 
-    replace_partitions(
-        rows, path, ["endpoint", "tenant", "slice_date"], fmt="json", compression="gzip", ignoreNullFields="false"
-    )
+    keys = ["endpoint", "tenant", "slice_date"]
+    # Each slice is written by one task and slices spread over all tasks.
+    spread = rows.repartition(*keys)
+    replace_partitions(spread, path, keys, fmt="json", compression="gzip", ignoreNullFields="false")
 
 
 def mirror_tenant_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,10 +59,13 @@ def mirror_tenant_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     from rollcall.sinks.files import replace_table
 
     root = job_dir(spark, "tenant_mirror", dataset_key(base_dir))
-    raw = responses(spark, base_dir)
-    replace_table(tn.failed_responses(raw), f"{root}/failed_responses")
-    # Unwrapped once into a work table: publishing, counting and the result read it.
-    replace_table(tn.mirror_rows(raw), f"{root}/work/rows")
+    # Bodies are parsed once into a work table; the failure list and the slice
+    # choice read it, and the unwrapped rows are written once for publishing,
+    # counting and the result.
+    replace_table(tn.parse_envelope(responses(spark, base_dir)).drop("body"), f"{root}/work/parsed")
+    parsed = spark.read.parquet(f"{root}/work/parsed")
+    replace_table(tn.failed_responses(parsed, parsed=True), f"{root}/failed_responses")
+    replace_table(tn.unwrap(tn.choose_parsed(parsed)), f"{root}/work/rows")
     rows = spark.read.parquet(f"{root}/work/rows")
     publish_slices(rows, f"{root}/slices")
     replace_table(tn.slice_counts(rows), f"{root}/slice_counts")

@@ -53,11 +53,10 @@ def yielded_rows(env: Column) -> Column:
     return F.size(env["data"]) + F.coalesce(F.size(env["deleted_data"]), F.lit(0))
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
+def failed_responses(responses: DataFrame, parsed: bool = False) -> DataFrame:
     """Side output: responses that are not good, without their bodies."""
-    return parse_envelope(responses).where(~F.col("good")).select(
-        "response_id", "tenant", "endpoint", "sdt", "fetched_at", "http_status"
-    )
+    p = responses if parsed else parse_envelope(responses)
+    return p.where(~F.col("good")).select("response_id", "tenant", "endpoint", "sdt", "fetched_at", "http_status")
 
 
 def choose_slices(responses: DataFrame) -> DataFrame:
@@ -75,6 +74,17 @@ def choose_slices(responses: DataFrame) -> DataFrame:
     return parse_envelope(picked).withColumn("slice_date", slice_date(F.col("endpoint"), F.col("sdt")))
 
 
+def choose_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`choose_slices` over responses already run through :func:`parse_envelope`."""
+    cand = parsed.where(F.col("good") & (yielded_rows(F.col("_env")) > 0)).withColumn(
+        "slice_date", slice_date(F.col("endpoint"), F.col("sdt"))
+    )
+    chosen = cand.groupBy("tenant", "endpoint", "slice_date").agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")
+    )
+    return cand.join(chosen.select("response_id"), "response_id", "left_semi")
+
+
 def unwrap(chosen: DataFrame) -> DataFrame:
     """One row per data element and per tombstone of each chosen response.
 

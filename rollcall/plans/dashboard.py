@@ -241,6 +241,9 @@ def export_attend_student_ipc(spark: SparkSession, base_dir: str, as_of: dt.date
     return spark.read.format(arrow_ipc.FORMAT_NAME).load(current_run(spark, root))
 
 
+# Mart writes submitted at the same time.
+MART_WRITERS = 4
+
 MART_NAMES = (
     "attend_student",
     "attend_date_school",
@@ -292,11 +295,19 @@ def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     fact = spark.read.parquet(fact_path)
     grains_path = f"{root}/work/all_grains"
     replace_table(att.all_grain_totals(fact), grains_path)
-    counts = []
-    for name, df in build_marts(inputs, fact, spark.read.parquet(grains_path)).items():
+    marts = build_marts(inputs, fact, spark.read.parquet(grains_path))
+
+    def publish(name: str) -> tuple[str, int]:
         path = f"{root}/marts/{name}"
-        replace_table(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+        replace_table(marts[name], path)
+        return name, spark.read.parquet(path).count()
+
+    # The marts are independent once the fact and grains are written, so their
+    # jobs are submitted together and share the cluster's cores.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=MART_WRITERS) as pool:
+        counts = list(pool.map(publish, MART_NAMES))
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 

@@ -163,9 +163,9 @@ def school_weeks(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS
     """Week number within the school year for each school and week with attendance, with its day count."""
     daily = attend_date_school(spark, base_dir, as_of)
     return daily.groupBy("school_abbrev", "week_of_date").agg(
-        F.first("week_in_sy").alias("week_in_sy"),
+        F.min("week_in_sy").alias("week_in_sy"),
         F.countDistinct("date").cast("int").alias("days"),
-        cal.iso_week(F.first("week_of_date")).alias("week_in_year"),
+        cal.iso_week(F.col("week_of_date")).alias("week_in_year"),
     )
 
 

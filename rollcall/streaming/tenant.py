@@ -40,7 +40,10 @@ def improved(best: DataFrame, choices: DataFrame | None) -> DataFrame:
 
 
 def read_choices(spark: SparkSession, path: str) -> DataFrame | None:
+    """The choice log so far, or None before the first batch wrote one."""
+    from pyspark.errors import AnalysisException
+
     try:
         return spark.read.schema(CHOICE_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException:
         return None

@@ -24,31 +24,45 @@ STATE_SCHEMA = "stamp string, last_received timestamp, last_poll bigint"
 
 
 def _apply_polls(key, batches, state):
-    """Apply one table's polls of a micro-batch in (received_at, poll_id) order; emit a row per change."""
+    """Apply one table's polls of a micro-batch in (received_at, poll_id) order; emit a row per change.
+
+    After a poll is applied the state always equals its stamp, so a poll is a
+    change exactly when its stamp differs from the previous applied poll's
+    stamp (the stored stamp for the first one): a shift, not a loop.
+    """
     import pandas as pd
 
     (table_id,) = key
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "poll_id"], kind="stable")
+    pdf = pdf.sort_values(["received_at", "poll_id"], kind="stable").drop_duplicates(["received_at", "poll_id"])
     if state.exists:
         stamp, last_received, last_poll = state.get
-        last = None if last_received is None else (pd.Timestamp(last_received), int(last_poll))
+        if last_received is not None:
+            seen = (pdf["received_at"] < pd.Timestamp(last_received)) | (
+                (pdf["received_at"] == pd.Timestamp(last_received)) & (pdf["poll_id"] <= int(last_poll))
+            )
+            pdf = pdf[~seen]
     else:
         saved = pdf["saved_stamp"].dropna()
         stamp = saved.iloc[0] if len(saved) else NO_STAMP
-        last = None
-    out = []
-    for received, poll_id, polled, new in zip(pdf["received_at"], pdf["poll_id"], pdf["polled_at"], pdf["stamp"]):
-        pos = (pd.Timestamp(received), int(poll_id))
-        if last is not None and pos <= last:
-            continue
-        last = pos
-        if new != stamp:
-            out.append((table_id, int(poll_id), polled, received, stamp, new))
-            stamp = new
-    state.update((stamp, None if last is None else last[0].to_pydatetime(), None if last is None else last[1]))
+        last_received, last_poll = None, None
+    if len(pdf):
+        previous = pdf["stamp"].shift(1, fill_value=stamp)
+        changed = pdf[pdf["stamp"] != previous].assign(previous_stamp=previous[pdf["stamp"] != previous])
+        tail = pdf.iloc[-1]
+        stamp, last_received, last_poll = tail["stamp"], tail["received_at"].to_pydatetime(), int(tail["poll_id"])
+    else:
+        changed = pdf.assign(previous_stamp=pd.Series(dtype=object))
+    state.update((stamp, last_received, last_poll))
     yield pd.DataFrame(
-        out, columns=["table_id", "poll_id", "polled_at", "received_at", "previous_stamp", "new_stamp"]
+        {
+            "table_id": table_id,
+            "poll_id": changed["poll_id"].astype("int64"),
+            "polled_at": changed["polled_at"],
+            "received_at": changed["received_at"],
+            "previous_stamp": changed["previous_stamp"],
+            "new_stamp": changed["stamp"],
+        }
     )
 
 

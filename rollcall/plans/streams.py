@@ -25,6 +25,8 @@ from rollcall.streaming.runner import run_available
 STATE_VERSION = "v1"
 # Landed files per micro-batch: bounds what one batch, and one key within it, holds.
 FILES_PER_TRIGGER = 64
+# Landed upsert batches after which the mark table is folded into a new base.
+COMPACT_EVERY = 16
 MARK_SCHEMA = (
     "id bigint, studentid bigint, schoolid bigint, att_date date, attendance_codeid bigint, yearid int, "
     "att_mode_code string, periodid bigint, ccid bigint, att_comment string, transaction_date timestamp, whomodifiedid bigint"
@@ -39,8 +41,14 @@ def _root(spark: SparkSession, base_dir: str, job: str) -> str:
     return job_dir(spark, "streams", STATE_VERSION, job, dataset_key(base_dir))
 
 
-def merge_marks_incremental(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Upsert attendance marks by id as they land; returns the current table (latest version per id)."""
+def merge_marks_incremental(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Upsert attendance marks by id as they land; returns the current table (latest version per id).
+
+    After the run, the batch folders are folded into a new base once
+    ``compact_every`` of them landed since the last one.
+    """
     root = _root(spark, base_dir, "merge_marks")
     marks = read_table_stream(spark, base_dir, "attendance_marks", max_files_per_trigger).select(*MARK_COLUMNS)
     updates = sm.latest_version(marks)
@@ -48,7 +56,8 @@ def merge_marks_incremental(spark: SparkSession, base_dir: str, max_files_per_tr
         updates, f"{root}/checkpoint", foreach_batch=lambda df, i: sm.upsert_batches(df, i, f"{root}/table"),
         output_mode="update",
     )
-    return sm.read_upserted(spark, f"{root}/table", MARK_SCHEMA).select(*MARK_COLUMNS)
+    sm.compact_upserts(spark, root, MARK_SCHEMA, compact_every)
+    return sm.read_upserted(spark, root, MARK_SCHEMA).select(*MARK_COLUMNS)
 
 
 def stream_daily_totals(

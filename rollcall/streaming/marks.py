@@ -29,13 +29,54 @@ def upsert_batches(updated: DataFrame, batch_id: int, target: str) -> None:
     )
 
 
-def read_upserted(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The upserted table: per id, the row of the latest batch that updated it."""
-    log = spark.read.schema(schema + ", batch_id long").parquet(target)
-    cols = [c for c in log.columns if c != "batch_id"]
+def _latest_base(spark: SparkSession, root: str) -> int | None:
+    """Batch id up to which the newest compacted base holds the table, or None without a base."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = spark.read.parquet(f"{root}/base").agg(F.max("upto").alias("m")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["m"]
+
+
+def read_upserted(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The upserted table: per id, the row of the latest batch that updated it.
+
+    Reads the newest compacted base (if any) and only the batch folders after
+    it, so the read cost follows the batches since the last compaction.
+    """
+    cols = [c.split()[0] for c in schema.split(",")]
+    log = spark.read.schema(schema + ", batch_id long").parquet(f"{root}/table")
+    upto = _latest_base(spark, root)
+    if upto is not None:
+        base = (
+            spark.read.schema(schema + ", upto long")
+            .parquet(f"{root}/base")
+            .where(F.col("upto") == upto)
+            .select(*cols, F.col("upto").alias("batch_id"))
+        )
+        log = base.unionByName(log.where(F.col("batch_id") > upto))
     return log.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select("r.*")
 
 
+def compact_upserts(spark: SparkSession, root: str, schema: str, every: int) -> None:
+    """Fold the table into a new base once ``every`` batches landed after the newest base.
+
+    The base is written to its own new folder (``base/upto=N``); earlier bases
+    and batch folders are left in place and simply no longer read.
+    """
+    upto = _latest_base(spark, root)
+    batches = spark.read.schema(schema + ", batch_id long").parquet(f"{root}/table").select("batch_id")
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") > upto)
+    stats = batches.agg(F.countDistinct("batch_id").alias("n"), F.max("batch_id").alias("last")).first()
+    if stats["n"] < every:
+        return
+    view = read_upserted(spark, root, schema)
+    view.write.mode("overwrite").parquet(f"{root}/base/upto={stats['last']}")
+
+
 def touched_days(batch_marks: DataFrame, spine: DataFrame) -> DataFrame:
     """(date, schoolid) of spine rows whose student-day received a mark in this batch."""
     keys = batch_marks.select("studentid", "date").distinct()

@@ -99,3 +99,19 @@ def test_stream_tenant_ingest_batches(isolated, data_root):
     land(2)
     df = streams.stream_tenant_ingest(isolated, dst, max_files_per_trigger=1)
     assert_same_rows(df, src, reference_sql("stream_tenant_ingest"))
+
+
+def test_merge_marks_compaction(isolated, data_root):
+    src = os.path.join(data_root, "odd")
+    dst, land = split_folder(src, "attendance_marks", ["transaction_date", "id"], 5, first_parts=3)
+    streams.merge_marks_incremental(isolated, dst, max_files_per_trigger=1, compact_every=2).count()
+    land(3)
+    streams.merge_marks_incremental(isolated, dst, max_files_per_trigger=1, compact_every=2).count()
+    land(4)
+    df = streams.merge_marks_incremental(isolated, dst, max_files_per_trigger=1, compact_every=2)
+    assert_same_rows(df, src, reference_sql("merge_marks_incremental"))
+    from rollcall.config import job_dir
+    from rollcall.plans.tenant_ingest import dataset_key
+
+    bases = os.listdir(job_dir(isolated, "streams", streams.STATE_VERSION, "merge_marks", dataset_key(dst), "base"))
+    assert any(b.startswith("upto=") for b in bases)

@@ -83,9 +83,16 @@ def ingest_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     replace_table(ar.failed_downloads(u.archives), f"{root}/failed_downloads")
     replace_table(u.kept_rows(), f"{root}/work/kept_rows")
     kept = spark.read.parquet(f"{root}/work/kept_rows")
-    for table in ar.TABLE_COLUMNS:
+
+    def publish(table: str) -> None:
         t = ar.table_rows(kept, table)
         replace_partitions(t, f"{root}/tables/{table}", ["term_slug"], fmt="csv", header="true")
+
+    # The five table writes read the same work table and are submitted together.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(ar.TABLE_COLUMNS)) as pool:
+        list(pool.map(publish, ar.TABLE_COLUMNS))
     return kept
 
 

@@ -220,3 +220,9 @@ def near_copy_groups(
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-copy component of every document of the corpus, and which one of each component stays."""
     return near_copy_groups(documents(spark, base_dir))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each component of near copies, with its columns."""
+    gone = near_copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"].cast("long") == gone["_gone"], "left_anti")

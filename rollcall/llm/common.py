@@ -107,6 +107,20 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
 
 
+def lanes(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Cut runs into lanes of ``width`` places, a new lane for each run.
+
+    Returns the place of each element in the flat matrix of lanes, which of its
+    places are taken, and the number of lanes.
+    """
+    counts = np.diff(starts)
+    first = np.concatenate([[0], np.cumsum(-(-counts // width))])
+    place = np.arange(starts[-1]) + np.repeat(first[:-1] * width - starts[:-1], counts)
+    full = np.zeros(first[-1] * width, bool)
+    full[place] = True
+    return place, full.reshape(-1, width), int(first[-1])
+
+
 def in_pieces(batches, column: str = "text", most_bytes: int = 8 << 20):
     """Cut record batches so that a piece holds at most ``most_bytes`` of text, or a single row."""
     for batch in batches:

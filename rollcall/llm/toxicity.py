@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.config import ship_package
-from rollcall.llm.common import documents, in_pieces, in_training_fold, split_words
+from rollcall.llm.common import documents, in_pieces, in_training_fold, lanes, split_words
 
 #: Labelled documents that training looks at: so many of each label, and none longer than so many characters.
 SAMPLE_PER_LABEL, SAMPLE_CHARS = 3000, 20_000
@@ -53,17 +53,6 @@ def _keys(vocabulary: pa.Array) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(plain, 0, k) for k in _PREFIXES]
 
 
-def _chains(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Place of each word in a matrix of chains, which of its cells hold words, and its number of chains."""
-    counts = np.diff(starts)
-    chains = -(-counts // _CHAIN)
-    first = np.concatenate([[0], np.cumsum(chains)])
-    place = np.arange(starts[-1]) + np.repeat(first[:-1] * _CHAIN - starts[:-1], counts)
-    full = np.zeros(first[-1] * _CHAIN, bool)
-    full[place] = True
-    return place, full.reshape(-1, _CHAIN), int(first[-1])
-
-
 def _forward_backward(emission: np.ndarray, full: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Odds of the toxic state at each place given the words up to it, after it, and the weight of its own word."""
     odds = np.exp(np.clip(emission, -15, 15)).T.copy()
@@ -93,7 +82,7 @@ def _token_probabilities(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndar
     for keys, known, weights in zip(_keys(vocabulary), model.prefixes, model.weights, strict=True):
         at = pc.fill_null(pc.index_in(keys, value_set=known), len(weights)).to_numpy(zero_copy_only=False)
         score += np.append(weights, 0.0)[at]
-    place, full, n = _chains(starts)
+    place, full, n = lanes(starts, _CHAIN)
     emission = np.zeros(n * _CHAIN)
     emission[place] = score[codes]
     return starts, _marginals(emission.reshape(n, _CHAIN), full, model.moves).ravel()[place]
@@ -146,7 +135,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, rounds: int = 12, se
         sizes.append(int(common.sum()))
     labels = _token_labels(starts, codes, found, sizes, toxic)
 
-    place, full, n = _chains(starts)
+    place, full, n = lanes(starts, _CHAIN)
     words, target = np.full(n * _CHAIN, len(vocabulary)), np.zeros(n * _CHAIN)
     words[place], target[place] = codes, labels
     words, target = words.reshape(n, _CHAIN), target.reshape(n, _CHAIN)

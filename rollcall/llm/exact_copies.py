@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from rollcall.config import fresh_dir
 from rollcall.llm.common import documents, stored
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without preallocation, which takes 4 MB for each partition of the state, however little it holds.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -48,8 +51,9 @@ def follow_copies(landed: DataFrame, out_dir: str, state_dir: str) -> None:
     spark = landed.sparkSession
     preferred = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     groups = landed.groupBy("text_sha256").agg(F.min(preferred).alias("stays"), F.count("*").alias("group_size"))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -60,7 +64,11 @@ def follow_copies(landed: DataFrame, out_dir: str, state_dir: str) -> None:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def copy_groups(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def _term_counts(terms: pa.Array):
 def randomised_svd(a: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
     """Leading right singular vectors of ``a``, as columns."""
     rank = min(rank, *a.shape)
-    found = a.T @ (a @ np.random.default_rng(seed).standard_normal((a.shape[1], min(rank + 8, a.shape[1]))))
+    found = a.T @ (a @ np.random.default_rng(seed).standard_normal((a.shape[1], min(rank + 8, a.shape[1]))).astype(a.dtype))
     for _ in range(2):
         found = a.T @ (a @ np.linalg.qr(found)[0])
     basis = np.linalg.qr(found)[0]
@@ -104,10 +104,10 @@ def index_passages(passages: Passages, docs: DataFrame) -> Passages:
     for term, n in counted.groupBy("term").agg(F.sum("n")).collect():  # at most one row for each benchmark word
         seen[term] = n
     passages.weights = np.log((docs.count() + 2) / (seen + 1))
-    tf = np.zeros((len(passages.words), len(passages.terms)))
+    tf = np.zeros((len(passages.words), len(passages.terms)), np.float32)
     for row, words in zip(tf, passages.words, strict=True):
         np.add.at(row, words, 1)
-    weighed = tf * passages.weights
+    weighed = tf * passages.weights.astype(np.float32)
     weighed /= np.maximum(np.linalg.norm(weighed, axis=1, keepdims=True), 1e-9)
     passages.latent = randomised_svd(weighed, BLOCK_PASSAGES).astype(np.float32)
     index = weighed @ passages.latent

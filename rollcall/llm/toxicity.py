@@ -14,6 +14,7 @@ whole text once, in the tasks that scan it, without a shuffle.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -106,7 +107,7 @@ def _token_labels(starts, codes, found: list[np.ndarray], sizes: list[int], toxi
     """
     doc = np.repeat(np.arange(len(toxic)), np.diff(starts))
     before = np.concatenate([[-1], codes[:-1]])
-    _, first = np.unique(np.column_stack([before, codes]), axis=0, return_index=True)
+    _, first = np.unique(before * (codes.max(initial=0) + 2) + codes, return_index=True)
     share, marked = min(max(toxic.mean(), 1e-3), 1 - 1e-3), np.zeros(len(codes), bool)
     for at, n in zip(found, sizes, strict=True):
         feature = at[codes]
@@ -194,11 +195,18 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, m
     ids = [known.where(F.col("toxic") == y).orderBy(order).limit(per_label) for y in (0, 1)]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sample = texts.where(F.length("text").between(1, most_chars)).join(F.broadcast(ids[0].union(ids[1])), "doc_id")
-    rows = sample.select("toxic", "text").toArrow()
-    toxic = rows["toxic"].to_numpy().astype(np.float64)
-    if not 0 < toxic.mean() < 1:
-        return None
-    return train(rows["text"], toxic, sizes[1] / (sizes[0] + sizes[1]))
+    share = sizes[1] / (sizes[0] + sizes[1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("text", pa.string())])).sort_by([("toxic", "ascending"), ("text", "ascending")])
+        toxic = rows["toxic"].to_numpy().astype(np.float64)
+        model = train(rows["text"], toxic, share) if 0 < toxic.sum() < len(toxic) else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    # One task trains on the bounded sample, so the texts do not pass through the driver.
+    ship_package(docs.sparkSession)
+    trained = sample.select(F.col("toxic").cast("int").alias("toxic"), "text").repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(trained[0]["model"]) if trained else None
 
 
 def _spans(text: str, p: np.ndarray) -> list[dict[str, int]]:

@@ -33,7 +33,7 @@ PASSAGE_WORDS = 48
 BLOCK_PASSAGES = 512
 #: Least cosine of a candidate, share of an item's words found in order, and share of a passage's answer words.
 SIMILARITY, OVERLAP, ANSWER = 0.35, 0.6, 0.5
-ANSWER_WORDS = 4
+ANSWER_WORDS = 8
 _EDGES = "\"'`*#$%&!?.,;:-_()[]{}<>|~^=+/\\«»“”‘’…"
 _LEAKS = "array<struct<item_id:bigint,overlap:double,similarity:double>>"
 
@@ -112,7 +112,9 @@ def index_passages(passages: Passages, docs: DataFrame) -> Passages:
     passages.latent = randomised_svd(weighed, BLOCK_PASSAGES).astype(np.float32)
     index = weighed @ passages.latent
     passages.index = (index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    passages.answers = [np.unique(x)[np.argsort(-passages.weights[np.unique(x)], kind="stable")[:ANSWER_WORDS]] for x in passages.words]
+    # A word that no document has cannot tell which document holds the answer.
+    present = [np.unique(x[seen[x] > 0]) for x in passages.words]
+    passages.answers = [x[np.argsort(seen[x], kind="stable")[:ANSWER_WORDS]] for x in present]
     return passages
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULT_AS_OF, job_dir, ship_package
-from rollcall.plans.tenant_ingest import dataset_key
+from rollcall.config import dataset_key
 from rollcall.sources import archives as ar
 from rollcall.sources.tables import read_table
 
@@ -69,6 +69,10 @@ def accommodation_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table(spark, base_dir, "AccommodationAssignment")
 
 
+#: Keep outer blanks, and write quotes the way CSV readers expect them.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def ingest_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole assessment job: unpack, file each table by term as CSV with header, replace only loaded terms.
 
@@ -86,7 +90,7 @@ def ingest_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def publish(table: str) -> None:
         t = ar.table_rows(kept, table)
-        replace_partitions(t, f"{root}/tables/{table}", ["term_slug"], fmt="csv", header="true")
+        replace_partitions(t, f"{root}/tables/{table}", ["term_slug"], fmt="csv", header="true", **EXACT_TEXT)
 
     # The five table writes read the same work table and are submitted together.
     from concurrent.futures import ThreadPoolExecutor

@@ -190,52 +190,52 @@ def school_year_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 # Staging, publishing and the whole dashboard job.
 
 
-def _stage(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from rollcall.config import job_dir
+def _stage(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
+    from rollcall.config import dataset_key, job_dir
     from rollcall.sinks.files import replace_table
 
-    path = job_dir(spark, "staged", name)
+    path = job_dir(spark, "staged", dataset_key(base_dir), name)
     replace_table(df, path)
     return spark.read.parquet(path)
 
 
 def extract_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the student columns of the dashboard, replacing the previous staged table."""
-    return _stage(spark, "students", ex.extract_students(read_table(spark, base_dir, "sis_students")))
+    return _stage(spark, base_dir, "students", ex.extract_students(read_table(spark, base_dir, "sis_students")))
 
 
 def extract_attendance(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the current year's daily marks."""
     marks = ex.extract_attendance(read_table(spark, base_dir, "attendance_marks"), year_id_for(as_of))
-    return _stage(spark, "attendance", marks)
+    return _stage(spark, base_dir, "attendance", marks)
 
 
 def extract_att_code(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the current year's attendance codes."""
     codes = ex.extract_att_code(read_table(spark, base_dir, "attendance_code"), year_id_for(as_of))
-    return _stage(spark, "att_code", codes)
+    return _stage(spark, base_dir, "att_code", codes)
 
 
 def extract_membership(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the current year's membership calendar."""
     m = ex.extract_membership(read_table(spark, base_dir, "membership_days"), year_id_for(as_of))
-    return _stage(spark, "membership", m)
+    return _stage(spark, base_dir, "membership", m)
 
 
 def extract_terms(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the current year's terms."""
-    return _stage(spark, "terms", ex.extract_terms(read_table(spark, base_dir, "school_terms"), year_id_for(as_of)))
+    return _stage(spark, base_dir, "terms", ex.extract_terms(read_table(spark, base_dir, "school_terms"), year_id_for(as_of)))
 
 
 def export_attend_student_ipc(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the student-day fact as Arrow IPC files (one per partition) and return the export read back."""
-    from rollcall.config import job_dir, ship_package
+    from rollcall.config import dataset_key, job_dir, ship_package
     from rollcall.sinks import arrow_ipc
     from rollcall.sinks.files import current_run, publish_run
 
     ship_package(spark)
     arrow_ipc.register(spark)
-    root = job_dir(spark, "exports", "attend_student_ipc")
+    root = job_dir(spark, "exports", dataset_key(base_dir), "attend_student_ipc")
     fact = attend_student(spark, base_dir, as_of)
     publish_run(spark, root, lambda run: fact.write.format(arrow_ipc.FORMAT_NAME).mode("append").save(run))
     return spark.read.format(arrow_ipc.FORMAT_NAME).load(current_run(spark, root))
@@ -285,11 +285,11 @@ def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     written table, and a lost executor recomputes from there. Each mart
     replaces its previous folder whole.
     """
-    from rollcall.config import job_dir
+    from rollcall.config import dataset_key, job_dir
     from rollcall.sinks.files import replace_table
 
     inputs = load_inputs(spark, base_dir, as_of)
-    root = job_dir(spark, "dashboard")
+    root = job_dir(spark, "dashboard", dataset_key(base_dir))
     fact_path = f"{root}/work/attend_student"
     replace_table(fact_of(inputs, as_of), fact_path)
     fact = spark.read.parquet(fact_path)
@@ -373,7 +373,7 @@ def mark_quarantine(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT
 
     Returns the quarantine table (failing marks with their first failed check).
     """
-    from rollcall.config import job_dir
+    from rollcall.config import dataset_key, job_dir
     from rollcall.operators import quality
     from rollcall.sinks.files import replace_table
 
@@ -384,10 +384,10 @@ def mark_quarantine(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT
         year_id_for(as_of),
         as_of,
     )
-    root = job_dir(spark, "marks_check")
+    root = job_dir(spark, "marks_check", dataset_key(base_dir))
     classified = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     replace_table(classified, f"{root}/classified", partition_by=["outcome"])
-    q = spark.read.parquet(f"{root}/classified").where(F.col("outcome") == "quarantine")
+    q = spark.read.schema(classified.schema).parquet(f"{root}/classified").where(F.col("outcome") == "quarantine")
     return q.select("id", "studentid", "schoolid", "att_date", "reason")
 
 

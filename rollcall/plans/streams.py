@@ -94,7 +94,7 @@ def stream_tenant_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         best = st.batch_best(batch)
-        better = st.improved(best, st.read_choices(spark, f"{root}/choices"))
+        better = st.improved(best, st.read_choices(spark, f"{root}/choices", batch_id))
         publish_slices(tn.unwrap(better), f"{root}/slices")
         better.select(*st.SLICE, "response_id", "fetched_at").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
             "overwrite"

@@ -8,12 +8,11 @@ Lines, replacing a slice only when its chosen response has rows.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT_AS_OF, job_dir
+from rollcall.config import DEFAULT_AS_OF, dataset_key, job_dir
 from rollcall.sources import tenant as tn
 from rollcall.sources.tables import read_table
 
@@ -23,11 +22,6 @@ HISTORY_START = dt.date(2023, 8, 14)
 REFRESH_TASKS = 16
 
 
-def dataset_key(base_dir: str) -> str:
-    """Short stable name of a data folder, so outputs of different folders never mix."""
-    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tenant_responses")
 

@@ -36,6 +36,8 @@ MANIFEST = "_manifest.json"
 def _fs_and_path(uri: str):
     from pyarrow import fs as pafs
 
+    for scheme in ("s3a://", "s3n://"):  # Hadoop's names for what pyarrow calls s3
+        uri = "s3://" + uri[len(scheme) :] if uri.startswith(scheme) else uri
     return pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
 
 

@@ -75,6 +75,7 @@ def _parse_members(batches):
 
     import pyarrow as pa
 
+    csv.field_size_limit(2**31 - 1)
     schema = pa.schema(
         [
             ("archive_id", pa.int64()),
@@ -175,7 +176,8 @@ def table_rows(rows: DataFrame, table: str) -> DataFrame:
 
 def scores(results: DataFrame) -> DataFrame:
     """Result rows with a numeric ``score`` (outer blanks trimmed); other rows are left out."""
-    s = F.trim(F.col("Score")).try_cast("double")
+    text = F.trim(F.col("Score"))
+    s = F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text.try_cast("double"))
     finite = F.col("score").isNotNull() & ~F.isnan("score") & (F.abs("score") != F.lit(float("inf")))
     return results.withColumn("score", s).where(finite)
 

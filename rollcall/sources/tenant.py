@@ -50,7 +50,7 @@ def slice_date(endpoint: Column, sdt: Column) -> Column:
 
 def yielded_rows(env: Column) -> Column:
     """Rows a parsed envelope yields: its data elements plus its tombstones."""
-    return F.size(env["data"]) + F.coalesce(F.size(env["deleted_data"]), F.lit(0))
+    return F.array_size(env["data"]) + F.coalesce(F.array_size(env["deleted_data"]), F.lit(0))
 
 
 def failed_responses(responses: DataFrame, parsed: bool = False) -> DataFrame:
@@ -401,7 +401,7 @@ def incident_penalties(typed_incidents: DataFrame) -> DataFrame:
     i = typed_incidents.where(F.col("student_id").isNotNull())
     return i.groupBy("tenant", "student_id").agg(
         F.countDistinct("incident_id").alias("incidents"),
-        F.coalesce(F.sum(F.size("penalties")), F.lit(0)).cast("long").alias("penalties"),
+        F.coalesce(F.sum(F.array_size("penalties")), F.lit(0)).cast("long").alias("penalties"),
         F.coalesce(
             F.sum(F.aggregate("penalties", F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(p["num_days"].cast("long"), F.lit(0).cast("long")))),
             F.lit(0),

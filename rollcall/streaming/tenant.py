@@ -39,11 +39,14 @@ def improved(best: DataFrame, choices: DataFrame | None) -> DataFrame:
     return b.where(newer).select("b.*")
 
 
-def read_choices(spark: SparkSession, path: str) -> DataFrame | None:
-    """The choice log so far, or None before the first batch wrote one."""
+def read_choices(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """The choices of the batches before ``before``, or None if there are none.
+
+    A batch that is run again after a stop does not see what it wrote the first time.
+    """
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.schema(CHOICE_SCHEMA).parquet(path)
+        return spark.read.schema(CHOICE_SCHEMA).parquet(path).where(F.col("batch_id") < before)
     except AnalysisException:
         return None

@@ -52,10 +52,10 @@ def test_marts_job_is_repeatable(spark, data_root):
     assert first == second and len(first) == 8
     assert first["attend_student"] == dashboard.attend_student(spark, base).count()
     assert first["ada_weekly_grade_hr"] == first["attend_date_grade_hr"]
-    from rollcall.config import job_dir
+    from rollcall.config import dataset_key, job_dir
 
     for name in first:
-        written = spark.read.parquet(job_dir(spark, "dashboard", "marts", name))
+        written = spark.read.parquet(job_dir(spark, "dashboard", dataset_key(base), "marts", name))
         direct = getattr(dashboard, name)(spark, base)
         assert written.columns == direct.columns
         assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0

@@ -17,16 +17,16 @@ from rollcall.sources.tables import read_table
 
 
 class Unpacked:
-    """Archives with their members listed, members parsed, and terms resolved."""
+    """Archives with their members listed and terms resolved; members are unpacked when rows are asked for."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         ship_package(spark)
         self.archives = ar.list_members(read_table(spark, base_dir, "assessment_archives"))
-        self.parsed = ar.parse_members(self.archives)
-        self.terms = ar.archive_terms(self.archives, self.parsed)
+        self.terms = ar.archive_terms(self.archives)
 
-    def kept_rows(self) -> DataFrame:
-        return ar.kept_rows(self.parsed, self.terms)
+    def kept_rows(self, tables=None) -> DataFrame:
+        kept = self.archives.join(self.terms.where("kept").select("archive_id"), "archive_id", "left_semi")
+        return ar.kept_rows(ar.parse_members(kept, tables), self.terms)
 
 
 def archive_terms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def archive_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data rows per good download and CSV file."""
     u = Unpacked(spark, base_dir)
-    return ar.row_counts(u.parsed, u.terms)
+    return ar.row_counts(ar.parse_members(u.archives), u.terms)
 
 
 def _table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return ar.table_rows(Unpacked(spark, base_dir).kept_rows(), table)
+    return ar.table_rows(Unpacked(spark, base_dir).kept_rows([table]), table)
 
 
 def assessment_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,21 +76,27 @@ EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "f
 def ingest_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole assessment job: unpack, file each table by term as CSV with header, replace only loaded terms.
 
-    Failed downloads go to a side table. The unpacked rows are written once
+    Downloads that cannot be filed go to a side table. A term whose kept
+    downloads have no rows for a table is left with the header alone. The unpacked rows are written once
     and re-read, so the five table writes do not unzip again. Returns the rows
     of the kept archives as ``(table, term_slug, account, archive_id, row_no, fields)``.
     """
-    from rollcall.sinks.files import replace_partitions, replace_table
+    from rollcall.sinks.files import empty_partitions, replace_partitions, replace_table
 
     u = Unpacked(spark, base_dir)
     root = job_dir(spark, "assessments", dataset_key(base_dir))
     replace_table(ar.failed_downloads(u.archives), f"{root}/failed_downloads")
     replace_table(u.kept_rows(), f"{root}/work/kept_rows")
     kept = spark.read.parquet(f"{root}/work/kept_rows")
+    replace_table(u.terms, f"{root}/terms")
+    loaded = spark.read.parquet(f"{root}/terms").where("kept").select("term_slug")
 
     def publish(table: str) -> None:
         t = ar.table_rows(kept, table)
-        replace_partitions(t, f"{root}/tables/{table}", ["term_slug"], fmt="csv", header="true", **EXACT_TEXT)
+        path = f"{root}/tables/{table}"
+        replace_partitions(t, path, ["term_slug"], fmt="csv", header="true", **EXACT_TEXT)
+        header = ",".join(c for c in t.columns if c != "term_slug")
+        empty_partitions(loaded.join(t, "term_slug", "left_anti"), path, header)
 
     # The five table writes read the same work table and are submitted together.
     from concurrent.futures import ThreadPoolExecutor

@@ -11,8 +11,7 @@ from rollcall.config import DEFAULT_AS_OF, year_id_for
 from rollcall.operators import extracts as ex
 from rollcall.operators import quality
 from rollcall.operators.attendance import coded_marks
-from rollcall.plans.tenant_ingest import HISTORY_START
-from rollcall.sources import tenant as tn
+from rollcall.plans.tenant_ingest import HISTORY_START, tenant_daily_attendance
 from rollcall.sources.tables import read_table
 
 
@@ -29,7 +28,7 @@ def daily_code_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.date
     sis = coded_marks(marks, codes).withColumnRenamed("att_code", "code")
     students = read_table(spark, base_dir, "sis_students").select(F.col("id").alias("studentid"), "student_number")
     sis = sis.join(students, "studentid", "inner").select("student_number", "date", "code")
-    platform = tn.daily_attendance(tn.mirror_rows(read_table(spark, base_dir, "tenant_responses"))).select(
+    platform = tenant_daily_attendance(spark, base_dir).select(
         F.col("student_school_id").try_cast("bigint").alias("student_number"),
         F.col("attendance_date").alias("date"),
         "code",

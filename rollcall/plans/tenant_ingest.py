@@ -18,8 +18,8 @@ from rollcall.sources.tables import read_table
 
 # First day the day-slice endpoints are loaded for.
 HISTORY_START = dt.date(2023, 8, 14)
-# Most landed responses one refresh task reads; bounds the parallel request load.
-REFRESH_TASKS = 16
+# Requests that a history refresh has open at a time, so the platform is not overrun.
+REFRESH_REQUESTS = 16
 
 
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def mirror_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return tn.mirror_rows(responses(spark, base_dir))
 
 
+def endpoint_rows(spark: SparkSession, base_dir: str, endpoint: str) -> DataFrame:
+    """Published rows of one endpoint; bodies of the others are not read."""
+    return tn.mirror_rows(responses(spark, base_dir).where(F.col("endpoint") == endpoint))
+
+
 def publish_slices(rows: DataFrame, path: str) -> None:
     """Write rows as gzipped JSON Lines partitioned by endpoint, tenant and slice day.
 
@@ -39,8 +44,8 @@ def publish_slices(rows: DataFrame, path: str) -> None:
     from rollcall.sinks.files import replace_partitions
 
     keys = ["endpoint", "tenant", "slice_date"]
-    # Each slice is written by one task and slices spread over all tasks.
-    spread = rows.repartition(*keys)
+    # Small slices share a task; Spark splits one that is larger than its advised partition size.
+    spread = rows.hint("rebalance", *[F.col(k) for k in keys])
     replace_partitions(spread, path, keys, fmt="json", compression="gzip", ignoreNullFields="false")
 
 
@@ -81,62 +86,63 @@ def missing_days(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS
     return tn.missing_days(responses(spark, base_dir), HISTORY_START, as_of)
 
 
-def refresh_history(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def refresh_history(
+    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, requests: int = REFRESH_REQUESTS
+) -> DataFrame:
     """Weekly full-history refresh of master attendance: one request per tenant and day, non-empty slices replaced.
 
-    The tenant-by-day manifest is spread over at most ``REFRESH_TASKS`` tasks,
-    which caps the parallel requests; each task reads its slices' responses.
+    The responses are read once, by at most ``requests`` tasks; later steps read
+    what these wrote and use the whole cluster.
     """
-    raw = responses(spark, base_dir)
-    manifest = tn.day_manifest(raw.select("tenant"), HISTORY_START, as_of, endpoints=("master-attendance",))
-    manifest = manifest.repartition(REFRESH_TASKS, "tenant", "day")
-    fetched = raw.join(
-        manifest.select("tenant", "endpoint", F.col("day").alias("sdt")), ["tenant", "endpoint", "sdt"], "left_semi"
-    )
-    rows = tn.mirror_rows(fetched)
+    from rollcall.sinks.files import replace_table
+
     root = job_dir(spark, "tenant_history", dataset_key(base_dir))
+    wanted = (F.col("endpoint") == "master-attendance") & F.col("sdt").between(HISTORY_START, as_of)
+    fetched = tn.parse_envelope(responses(spark, base_dir).where(wanted)).drop("body")
+    replace_table(fetched.coalesce(requests), f"{root}/work/parsed")
+    rows = tn.unwrap(tn.choose_parsed(spark.read.parquet(f"{root}/work/parsed")))
     publish_slices(rows, f"{root}/slices")
     return rows.select(*tn.MIRROR_COLUMNS)
 
 
 def tenant_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed behaviour events per tenant and day, tombstones kept as rows."""
-    return tn.behavior(mirror_rows(spark, base_dir))
+    return tn.behavior(endpoint_rows(spark, base_dir, "behavior"))
 
 
 def tenant_daily_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed daily attendance entries."""
-    return tn.daily_attendance(mirror_rows(spark, base_dir))
+    return tn.daily_attendance(endpoint_rows(spark, base_dir, "daily-attendance"))
 
 
 def tenant_class_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed class-period attendance entries."""
-    return tn.class_attendance(mirror_rows(spark, base_dir))
+    return tn.class_attendance(endpoint_rows(spark, base_dir, "class-attendance"))
 
 
 def tenant_master_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed master attendance with per-period statuses as a map."""
-    return tn.master_attendance(mirror_rows(spark, base_dir))
+    return tn.master_attendance(endpoint_rows(spark, base_dir, "master-attendance"))
 
 
 def tenant_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed incidents from each tenant's latest snapshot."""
-    return tn.incidents(mirror_rows(spark, base_dir))
+    return tn.incidents(endpoint_rows(spark, base_dir, "incidents"))
 
 
 def tenant_suspensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed suspensions from each tenant's latest snapshot."""
-    return tn.suspensions(mirror_rows(spark, base_dir))
+    return tn.suspensions(endpoint_rows(spark, base_dir, "suspensions"))
 
 
 def tenant_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed referrals from each tenant's latest snapshot."""
-    return tn.referrals(mirror_rows(spark, base_dir))
+    return tn.referrals(endpoint_rows(spark, base_dir, "referrals"))
 
 
 def tenant_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed staff users from each tenant's latest snapshot."""
-    return tn.users(mirror_rows(spark, base_dir))
+    return tn.users(endpoint_rows(spark, base_dir, "users"))
 
 
 def behavior_current(spark: SparkSession, base_dir: str) -> DataFrame:

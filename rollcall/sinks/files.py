@@ -4,6 +4,7 @@
 * :func:`replace_partitions` replaces only the partitions present in the data
   (dynamic partition overwrite); partitions absent from the data keep their
   files, so an empty input leaves the table as it was.
+* :func:`empty_partitions` replaces partitions by empty ones.
 * :func:`publish_run` writes a run into a folder of its own and then points the
   table's ``_current`` marker at it, for formats Spark cannot overwrite itself.
 
@@ -38,6 +39,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parqu
     )
 
 
+def empty_partitions(keys: DataFrame, path: str, header: str = "", **options) -> None:
+    """Leave the partitions named by the rows of ``keys`` without rows, all in one write.
+
+    Each gets a text file of one line, ``header``. Readers of JSON Lines and of
+    CSV with a header find no rows in it.
+    """
+    replace_partitions(keys.distinct().withColumn("value", F.lit(header)), path, keys.columns, fmt="text", **options)
+
+
 def publish_run(spark: SparkSession, root: str, write) -> str:
     """Call ``write(run_dir)`` for a fresh run folder under ``root``, then mark it current.
 

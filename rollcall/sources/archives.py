@@ -1,8 +1,8 @@
 """Assessment exports: ZIP archives of CSV tables, unpacked on the executors.
 
-A ZIP cannot be split, but its members can: one small pass lists each
-archive's members from the ZIP directory, then every (archive, member) pair
-is parsed by its own task, streaming the CSV into Arrow batches so memory is
+A ZIP cannot be split, but its members can: one pass where the archives are
+scanned reads each one's list of members and its term, then every wanted
+(archive, member) pair is parsed by its own task, streaming the CSV into Arrow batches so memory is
 bounded by the batch, not by the file. CSV fields may hold quoted commas,
 doubled quotes and line breaks, so rows are never split on line ends.
 """
@@ -41,30 +41,39 @@ TABLE_COLUMNS = {
 }
 
 
-def _zip_members(body):
-    """CSV member names of one ZIP body, or None when the body is not a readable ZIP."""
+def _look_into(body):
+    """CSV member names and term of one ZIP body; no names when it is not a readable ZIP, no term without a student row."""
+    import csv
     import io
     import zipfile
+    import zlib
 
     if body is None:
-        return None
+        return None, None
+    csv.field_size_limit(2**31 - 1)
     try:
         with zipfile.ZipFile(io.BytesIO(body)) as z:
-            return [n for n in z.namelist() if n.lower().endswith(".csv")]
-    except (zipfile.BadZipFile, OSError, ValueError):
-        return None
+            names = [n for n in z.namelist() if n.lower().endswith(".csv")]
+            if f"{TERM_TABLE}.csv" not in names:
+                return names, None
+            with z.open(f"{TERM_TABLE}.csv") as raw:
+                first = next(csv.DictReader(io.TextIOWrapper(raw, encoding="utf-8", newline=""), restval=""), {})
+            return names, first.get(TERM_FIELD)
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError):
+        return None, None
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """Add ``members`` (CSV member names; NULL for a failed or unreadable download)."""
+    """Add ``members`` (CSV member names; NULL for a failed or unreadable download) and ``term_name``."""
+    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
-    @pandas_udf("array<string>")
-    def members(body):
-        return body.map(lambda b: _zip_members(b) if b is not None else None)
+    @pandas_udf("members array<string>, term_name string")
+    def look(body):
+        return pd.DataFrame([_look_into(b) for b in body], columns=["members", "term_name"])
 
-    ok = F.col("http_status") == 200
-    return archives.withColumn("members", F.when(ok, members(F.col("body"))))
+    found = archives.withColumn("_found", look(F.when(F.col("http_status") == 200, F.col("body"))))
+    return found.select(*archives.columns, "_found.members", "_found.term_name")
 
 
 def _parse_members(batches):
@@ -115,11 +124,16 @@ def _parse_members(batches):
                 yield flush(buf)
 
 
-def parse_members(archives_with_members: DataFrame) -> DataFrame:
-    """One task per archive member: header rows (``kind = 'header'``) and data rows with their position."""
+def parse_members(archives_with_members: DataFrame, tables=None) -> DataFrame:
+    """One task per archive member: header rows (``kind = 'header'``) and data rows with their position.
+
+    With ``tables``, only the members of these tables are unpacked.
+    """
     m = archives_with_members.where(F.col("members").isNotNull()).select(
         "archive_id", F.explode("members").alias("member"), "body"
     )
+    if tables is not None:
+        m = m.where(F.col("member").isin(*[f"{t}.csv" for t in tables]))
     n = max(1, m.sparkSession.sparkContext.defaultParallelism)
     m = m.repartition(n, "archive_id", "member")
     return m.mapInArrow(_parse_members, PARSED_SCHEMA)
@@ -130,28 +144,21 @@ def term_slug(term: F.Column) -> F.Column:
     return F.translate(term, " -", "__")
 
 
-def archive_terms(archives: DataFrame, parsed: DataFrame) -> DataFrame:
+def archive_terms(archives: DataFrame) -> DataFrame:
     """Good archives with their term (first data row of the term table) and whether each is kept.
 
     Kept: per (account, term_slug), the latest ``fetched_at``, ties to the larger id.
+    An archive without student rows has no term and is not kept.
     """
-    first = parsed.where((F.col("table") == TERM_TABLE) & (F.col("kind") == "row") & (F.col("row_no") == 1)).select(
-        "archive_id", F.col("fields")[TERM_FIELD].alias("term_name")
-    )
-    good = archives.where(F.array_contains(F.col("members"), f"{TERM_TABLE}.csv")).select(
-        "archive_id", "account", "fetched_at"
-    )
-    t = good.join(first, "archive_id", "inner").withColumn("term_slug", term_slug(F.col("term_name")))
+    good = archives.where(F.array_contains(F.col("members"), f"{TERM_TABLE}.csv"))
+    t = good.select("archive_id", "account", "fetched_at", "term_name", term_slug(F.col("term_name")).alias("term_slug"))
     w = Window.partitionBy("account", "term_slug").orderBy(F.desc("fetched_at"), F.desc("archive_id"))
-    return t.withColumn("kept", F.row_number().over(w) == 1).select(
-        "archive_id", "account", "fetched_at", "term_name", "term_slug", "kept"
-    )
+    return t.withColumn("kept", F.col("term_slug").isNotNull() & (F.row_number().over(w) == 1))
 
 
 def failed_downloads(archives: DataFrame) -> DataFrame:
-    """Side output: downloads that failed or are not a readable archive with the term table."""
-    bad = F.col("members").isNull() | ~F.array_contains(F.col("members"), f"{TERM_TABLE}.csv")
-    return archives.where(bad).select("archive_id", "account", "file_name", "fetched_at", "http_status")
+    """Side output: downloads that cannot be filed, as they failed, are no readable archive or name no term."""
+    return archives.where(F.col("term_name").isNull()).select("archive_id", "account", "file_name", "fetched_at", "http_status")
 
 
 def row_counts(parsed: DataFrame, terms: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import job_dir
 from rollcall.plans import assessments, sis_mirror
-from rollcall.plans.tenant_ingest import dataset_key
+from rollcall.plans.tenant_ingest import dataset_key, publish_slices
 
 T = dt.datetime
 SIS = (
@@ -41,10 +41,11 @@ def sis_rows(page2_ok):
 def test_sis_mirror_fails_then_completes_and_empties(spark, tmp_path):
     base = str(tmp_path / "landing")
     spark.createDataFrame(sis_rows(False), SIS).write.parquet(f"{base}/sis_responses.parquet")
-    with pytest.raises(sis_mirror.IncompleteSliceError):
+    with pytest.raises(sis_mirror.IncompleteSliceError) as failure:
         sis_mirror.mirror_sis_tables(spark, base)
+    assert [(r.table_name, r.page) for r in failure.value.missing.collect()] == [("bell_schedule", 2)]
     root = job_dir(spark, "sis_mirror", dataset_key(base))
-    assert not os.path.exists(f"{root}/slices")
+    assert not os.path.exists(root)
 
     spark.createDataFrame(sis_rows(True), SIS).write.mode("overwrite").parquet(f"{base}/sis_responses.parquet")
     rows = sis_mirror.mirror_sis_tables(spark, base).collect()
@@ -61,11 +62,62 @@ def test_sis_mirror_fails_then_completes_and_empties(spark, tmp_path):
     assert not [f for f in os.listdir(empty_slice) if f.startswith("part-") and os.path.getsize(os.path.join(empty_slice, f)) > 40]
 
 
-def archive(term, n):
+def test_backfill_is_planned_when_a_table_is_first_mirrored(spark, tmp_path):
+    # Made-up landings: stored grades join the mirror in its second run.
+    base = str(tmp_path / "landing")
+    root = job_dir(spark, "sis_mirror", dataset_key(base))
+
+    def landed(i, table, term):
+        record = json.dumps({"record": [{"id": 1, "name": table, "tables": {table: {"termid": str(term)}}}]})
+        return [
+            (i, "d1", table, None, "count", None, 2, T(2030, 1, 1), 200, '{"count": 1}'),
+            (i + 1, "d1", table, None, "page", 1, 2, T(2030, 1, 1), 200, record),
+        ]
+
+    def mirror(rows):
+        spark.createDataFrame(rows, SIS).write.mode("overwrite").parquet(f"{base}/sis_responses.parquet")
+        sis_mirror.mirror_sis_tables(spark, base)
+        return {(r.table_name, r.lo) for r in spark.read.parquet(f"{root}/backfill_plan").collect()}
+
+    assert mirror(landed(1, "cc", 3301)) == {("cc", 3300)}
+    assert mirror(landed(1, "cc", 3201) + landed(3, "storedgrades", 3101)) == {("cc", 3300), ("storedgrades", 3100)}
+
+
+def test_a_slice_without_a_count_fails_the_mirror(spark, tmp_path):
+    base = str(tmp_path / "landing")
+    rows = [*sis_rows(True), (9, "d1", "storedgrades", None, "count", None, 2, T(2030, 1, 1), 500, None)]
+    spark.createDataFrame(rows, SIS).write.parquet(f"{base}/sis_responses.parquet")
+    with pytest.raises(sis_mirror.IncompleteSliceError) as failure:
+        sis_mirror.mirror_sis_tables(spark, base)
+    assert [(r.table_name, r.page) for r in failure.value.missing.collect()] == [("storedgrades", None)]
+
+
+def test_a_large_slice_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up rows: one snapshot holds nearly all of them.
+    rows = spark.range(60_000).select(
+        F.lit("users").alias("endpoint"),
+        F.when(F.col("id") < 10, "South").otherwise("North").alias("tenant"),
+        F.lit(None).cast("date").alias("slice_date"),
+        F.sha2(F.col("id").cast("string"), 256).alias("record"),
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        publish_slices(rows, str(tmp_path / "slices"))
+    finally:
+        spark.conf.set(size, before)
+    parts = list((tmp_path / "slices" / "endpoint=users" / "tenant=North").rglob("part-*"))
+    assert len(parts) > 1
+    assert spark.read.json(str(tmp_path / "slices")).count() == 60_000
+
+
+def archive(term, n, results=None):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("StudentsBySchool.csv", "TermName,StudentID\r\n" + "".join(f"{term},{i}\r\n" for i in range(n)))
-        z.writestr("AssessmentResults.csv", "TermName,StudentID,Score\r\n" + "".join(f"{term},{i},{200 + i}\r\n" for i in range(n)))
+        scores = "".join(f"{term},{i},{200 + i}\r\n" for i in range(n if results is None else results))
+        z.writestr("AssessmentResults.csv", f"TermName,StudentID,Score\r\n{scores}")
     return buf.getvalue()
 
 
@@ -85,3 +137,23 @@ def test_terms_replace_only_their_own_partition(spark, tmp_path):
     assert by_term == {"Fall_2030_2031": 3, "Winter_2030_2031": 4}
     assert set(got.columns) == {"account", "TermName", "StudentID", "SchoolName", "Subject", "TestType", "TestName", "TestID",
                                 "TestStartDate", "TestDurationMinutes", "Score", "StandardError", "Percentile", "term_slug"}
+
+
+def test_a_table_without_rows_empties_its_term(spark, tmp_path):
+    # Made-up downloads: the later one has students but no results, another has no students at all.
+    base = str(tmp_path / "landing")
+    schema = "archive_id long, account string, file_name string, fetched_at timestamp, http_status int, body binary"
+
+    def ingest(rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{base}/assessment_archives.parquet")
+        assessments.ingest_assessments(spark, base)
+
+    first = (1, "a", "x.zip", T(2030, 9, 1), 200, archive("Fall 2030-2031", 3))
+    ingest([first])
+    ingest([first, (2, "a", "x.zip", T(2030, 9, 8), 200, archive("Fall 2030-2031", 3, results=0)), (3, "a", "x.zip", T(2030, 9, 9), 200, archive("-", 0))])
+    root = job_dir(spark, "assessments", dataset_key(base))
+    tables = {t: spark.read.option("header", "true").csv(f"{root}/tables/{t}").count() for t in ("StudentsBySchool", "AssessmentResults")}
+    assert tables == {"StudentsBySchool": 3, "AssessmentResults": 0}
+    terms = {r.archive_id: (r.term_slug, r.kept) for r in assessments.archive_terms(spark, base).collect()}
+    assert terms == {1: ("Fall_2030_2031", False), 2: ("Fall_2030_2031", True), 3: (None, False)}
+    assert [r.archive_id for r in spark.read.parquet(f"{root}/failed_downloads").collect()] == [3]

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from rollcall.plans import tenant_ingest
 from rollcall.sources import tenant as tn
 
 T = dt.datetime
@@ -75,3 +76,12 @@ def test_typed_and_current_behavior(spark):
     assert set(current) == {("North", 1), ("North", 2), ("South", 5)}
     assert current[("North", 1)].point_value == 2
     assert current[("North", 2)].notes == 'x, "y"'
+
+
+def test_a_typed_table_reads_only_its_endpoint(spark, tmp_path):
+    base = str(tmp_path)
+    responses(spark).write.parquet(f"{base}/tenant_responses.parquet")
+    plan = tenant_ingest.tenant_users(spark, base)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(endpoint,users)" in line for line in scans)
+    assert {r.dl_user_id for r in tenant_ingest.tenant_users(spark, base).collect()} == {1, 2}

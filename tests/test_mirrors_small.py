@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.config import job_dir
 from rollcall.plans import assessments, sis_mirror
 from rollcall.plans.tenant_ingest import dataset_key, publish_slices
+from rollcall.sources import sis
 
 T = dt.datetime
 SIS = (
@@ -83,6 +84,14 @@ def test_backfill_is_planned_when_a_table_is_first_mirrored(spark, tmp_path):
     assert mirror(landed(1, "cc", 3201) + landed(3, "storedgrades", 3101)) == {("cc", 3300), ("storedgrades", 3100)}
 
 
+def test_a_page_of_another_slice_does_not_stand_in(spark):
+    # Made-up landings: two tables of two pages, one of which lacks its second page.
+    other = [(i + 10, d, "cc", q, kind, n, size, at, 200, text.replace("bell_schedule", "cc"))
+             for i, d, t, q, kind, n, size, at, _, text in sis_rows(True) if t == "bell_schedule" and i != 3]
+    parsed = sis.parse(spark.createDataFrame(sis_rows(False) + other, SIS))
+    assert [(r.table_name, r.page) for r in sis.missing_pages(parsed).collect()] == [("bell_schedule", 2)]
+
+
 def test_a_slice_without_a_count_fails_the_mirror(spark, tmp_path):
     base = str(tmp_path / "landing")
     rows = [*sis_rows(True), (9, "d1", "storedgrades", None, "count", None, 2, T(2030, 1, 1), 500, None)]

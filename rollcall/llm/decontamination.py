@@ -151,22 +151,29 @@ def _matches(passages: Passages, texts: pa.Array) -> list[list[dict]]:
     if not len(windows):
         return out
     best: dict[tuple[int, int], tuple[int, float]] = {}
-    for some in np.array_split(windows, -(-len(windows) // 2048)):
-        tf = np.zeros((len(some), len(passages.latent)), np.float32)
-        spans = []
-        for row, w in zip(tf, some, strict=True):
-            a = starts[owner[w]] + (w - first[owner[w]]) * PASSAGE_WORDS
-            words = at[a : min(a + 2 * PASSAGE_WORDS, starts[owner[w] + 1])]
-            spans.append(words)
-            np.add.at(row, words[words >= 0], 1)
-        place = (tf * passages.weights.astype(np.float32)) @ passages.latent
+    terms, weights = len(passages.terms), passages.weights.astype(np.float32)
+    begins = starts[owner[windows]] + (windows - first[owner[windows]]) * PASSAGE_WORDS
+    ends = np.minimum(begins + 2 * PASSAGE_WORDS, starts[owner[windows] + 1])
+    # Each passage's answer words, filled up with a word that no window has.
+    wanted = np.full((len(passages.answers), ANSWER_WORDS), terms)
+    for row, words in zip(wanted, passages.answers, strict=True):
+        row[: len(words)] = words
+    least = ANSWER * (wanted < terms).sum(1)
+    for some in np.array_split(np.arange(len(windows)), -(-len(windows) // 2048)):
+        sizes = ends[some] - begins[some]
+        row = np.repeat(np.arange(len(some)), sizes)
+        words = at[np.arange(len(row)) + np.repeat(begins[some] - np.cumsum(sizes) + sizes, sizes)]
+        tf = np.zeros((len(some), terms + 1), np.float32)
+        np.add.at(tf.reshape(-1), (row * (terms + 1) + words)[words >= 0], np.float32(1))
+        place = (tf[:, :-1] * weights) @ passages.latent
         cosine = (place / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)) @ passages.index.T
-        for w, p in np.argwhere(cosine >= SIMILARITY).tolist():
-            wanted = passages.answers[p]
-            if np.isin(wanted, spans[w]).sum() < ANSWER * len(wanted):
-                continue
-            key, length = (int(owner[some[w]]), p), common_subsequence(passages.words[p], spans[w])
-            best[key] = max(best.get(key, (0, 0.0)), (length, float(cosine[w, p])))
+        w, p = np.nonzero(cosine >= SIMILARITY)
+        answered = (tf[w[:, None], wanted[p]] > 0).sum(1) >= least[p]
+        for k, p in zip(w[answered].tolist(), p[answered].tolist(), strict=True):
+            window = some[k]
+            key = (int(owner[windows[window]]), p)
+            length = common_subsequence(passages.words[p], at[begins[window] : ends[window]])
+            best[key] = max(best.get(key, (0, 0.0)), (length, float(cosine[k, p])))
     total: dict[tuple[int, int], tuple[int, float]] = {}
     for (d, p), (length, cosine) in best.items():
         before = total.get((d, passages.item[p]), (0, 0.0))

@@ -44,8 +44,10 @@ GRADE_GRAIN = ("school_abbrev", "grade_level")
 HOMEROOM_GRAIN = ("school_abbrev", "grade_level", "home_room")
 
 
-def coded_marks(attendance: DataFrame, codes: DataFrame, policy: CodePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Daily marks with their repaired code.
+def coded_marks(
+    attendance: DataFrame, codes: DataFrame, policy: CodePolicy = DEFAULT_POLICY, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Daily marks with their repaired code, and the columns of the marks that ``keep`` names.
 
     Inner join on ``attendance_codeid = id`` with equal ``yearid`` and
     ``schoolid``: a mark whose code row is missing or belongs to another school
@@ -61,7 +63,7 @@ def coded_marks(attendance: DataFrame, codes: DataFrame, policy: CodePolicy = DE
         & (attendance["schoolid"] == c["c_schoolid"]),
         "inner",
     )
-    return joined.select("studentid", "date", repair_code(F.col("att_code"), policy).alias("att_code"))
+    return joined.select("studentid", "date", repair_code(F.col("att_code"), policy).alias("att_code"), *keep)
 
 
 def attend_student(
@@ -72,6 +74,7 @@ def attend_student(
     schools: DataFrame,
     as_of: dt.date,
     policy: CodePolicy = DEFAULT_POLICY,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 13-column student-day fact from the staged extracts.
 
@@ -80,13 +83,13 @@ def attend_student(
     ``school_name`` and ``school_abbrev``. Membership days after ``as_of`` are
     dropped. Every mark matching a spine row on ``(studentid, date)`` gives its own
     row, so a double-marked day is counted twice, as the SIS has it. Null keys
-    never match.
+    never match. ``keep`` names columns of ``attendance`` to carry along.
     """
     spine = membership.where(F.col("date") <= F.lit(as_of)).select("studentid", "schoolid", "date", "grade_level")
     # The school join is a broadcast map-side filter: rows of unlisted schools
     # are dropped before the spine is shuffled for the mark join.
     spine = spine.join(broadcast_fixed(schools.select("schoolid", "school_name", "school_abbrev")), "schoolid", "inner")
-    marks = coded_marks(attendance, codes, policy)
+    marks = coded_marks(attendance, codes, policy, keep)
     fact = spine.join(marks, ["studentid", "date"], "left")
 
     stu = students.select(F.col("id").alias("studentid"), "student_number", "lastfirst", "home_room")
@@ -95,7 +98,7 @@ def attend_student(
     code = F.col("att_code")
     fact = fact.withColumn("enrolled", enrolled_of(code, policy)).withColumn("present", present_of(code, policy))
     fact = fact.withColumn("absent", absent_of(F.col("present"), F.col("enrolled")))
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *keep)
 
 
 def measure_sums() -> list[Column]:

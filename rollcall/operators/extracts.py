@@ -34,11 +34,11 @@ def extract_students(students: DataFrame) -> DataFrame:
     return students.select("id", "student_number", "lastfirst", "home_room", "enroll_status")
 
 
-def extract_attendance(marks: DataFrame, min_yearid: int | None) -> DataFrame:
-    """Daily marks of the current year, repeats kept; ``att_date`` becomes ``date``."""
+def extract_attendance(marks: DataFrame, min_yearid: int | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily marks of the current year, repeats kept; ``att_date`` becomes ``date``. ``keep`` names further columns."""
     require_columns(marks, ATTENDANCE_MARKS, "attendance_marks")
     return _from_year(marks, min_yearid).where(F.col("att_mode_code") == F.lit(DAILY_MODE)).select(
-        "schoolid", "studentid", F.col("att_date").alias("date"), "attendance_codeid", "yearid"
+        "schoolid", "studentid", F.col("att_date").alias("date"), "attendance_codeid", "yearid", *keep
     )
 
 

@@ -22,7 +22,7 @@ from rollcall.streaming import marks as sm
 from rollcall.streaming import tenant as st
 from rollcall.streaming.runner import run_available
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 # Landed files per micro-batch: bounds what one batch, and one key within it, holds.
 FILES_PER_TRIGGER = 64
 # Landed upsert batches after which the mark table is folded into a new base.
@@ -51,11 +51,7 @@ def merge_marks_incremental(
     """
     root = _root(spark, base_dir, "merge_marks")
     marks = read_table_stream(spark, base_dir, "attendance_marks", max_files_per_trigger).select(*MARK_COLUMNS)
-    updates = sm.latest_version(marks)
-    run_available(
-        updates, f"{root}/checkpoint", foreach_batch=lambda df, i: sm.upsert_batches(df, i, f"{root}/table"),
-        output_mode="update",
-    )
+    run_available(marks, f"{root}/checkpoint", foreach_batch=lambda df, i: sm.upsert_batches(df, i, f"{root}/table"))
     sm.compact_upserts(spark, root, MARK_SCHEMA, compact_every)
     return sm.read_upserted(spark, root, MARK_SCHEMA).select(*MARK_COLUMNS)
 

@@ -1,9 +1,8 @@
 """Streaming jobs over attendance marks: keyed upsert and daily totals kept current.
 
-Both follow ``attendance_marks`` as a file stream. The upsert keeps the
-current version of each mark in Spark's state store (keyed by mark id) and
-lands each micro-batch's updated rows in a folder of that batch; the table
-is the latest batch's row per id. The totals job appends marks to a log and
+Both follow ``attendance_marks`` as a file stream. The upsert lands the latest
+version of each mark in a micro-batch in a folder of that batch and keeps no
+state; the table is the latest version per id over all folders. The totals job appends marks to a log and
 recomputes only the (date, school) rows the batch touches.
 """
 
@@ -18,52 +17,46 @@ from rollcall.schemas import MARK_COLUMNS
 
 
 def latest_version(marks: DataFrame) -> DataFrame:
-    """Per mark id, the version with the latest ``transaction_date`` (as a streaming or batch aggregation)."""
+    """Per mark id, the version with the latest ``transaction_date``."""
     return marks.groupBy("id").agg(F.max_by(F.struct(*MARK_COLUMNS), "transaction_date").alias("r")).select("r.*")
 
 
-def upsert_batches(updated: DataFrame, batch_id: int, target: str) -> None:
-    """Land one micro-batch's updated rows in the batch's own folder; a replay rewrites the same rows."""
-    updated.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+def upsert_batches(marks: DataFrame, batch_id: int, target: str) -> None:
+    """Land the latest versions of one micro-batch in the batch's own folder; a replay rewrites the same rows."""
+    latest_version(marks).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
         f"{target}/batch_id={batch_id}"
     )
 
 
 def _latest_base(spark: SparkSession, root: str) -> int | None:
-    """Batch id up to which the newest compacted base holds the table, or None without a base."""
+    """Batch id up to which the newest complete base holds the table, or None without a base."""
     from pyspark.errors import AnalysisException
 
     try:
-        row = spark.read.parquet(f"{root}/base").agg(F.max("upto").alias("m")).first()
+        return spark.read.schema("upto long").json(f"{root}/complete_bases").agg(F.max("upto")).first()[0]
     except AnalysisException:
         return None
-    return None if row is None else row["m"]
 
 
 def read_upserted(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The upserted table: per id, the row of the latest batch that updated it.
+    """The upserted table: per id, the version with the latest ``transaction_date``.
 
-    Reads the newest compacted base (if any) and only the batch folders after
+    Reads the newest complete base (if any) and only the batch folders after
     it, so the read cost follows the batches since the last compaction.
     """
-    cols = [c.split()[0] for c in schema.split(",")]
     log = spark.read.schema(schema + ", batch_id long").parquet(f"{root}/table")
     upto = _latest_base(spark, root)
     if upto is not None:
-        base = (
-            spark.read.schema(schema + ", upto long")
-            .parquet(f"{root}/base")
-            .where(F.col("upto") == upto)
-            .select(*cols, F.col("upto").alias("batch_id"))
-        )
-        log = base.unionByName(log.where(F.col("batch_id") > upto))
-    return log.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select("r.*")
+        base = spark.read.schema(schema).parquet(f"{root}/base/upto={upto}")
+        log = base.unionByName(log.where(F.col("batch_id") > upto).drop("batch_id"))
+    return latest_version(log)
 
 
 def compact_upserts(spark: SparkSession, root: str, schema: str, every: int) -> None:
     """Fold the table into a new base once ``every`` batches landed after the newest base.
 
-    The base is written to its own new folder (``base/upto=N``); earlier bases
+    The base is written to its own new folder (``base/upto=N``) and listed as
+    complete afterwards, so one that was cut off is never read. Earlier bases
     and batch folders are left in place and simply no longer read.
     """
     upto = _latest_base(spark, root)
@@ -73,8 +66,8 @@ def compact_upserts(spark: SparkSession, root: str, schema: str, every: int) ->
     stats = batches.agg(F.countDistinct("batch_id").alias("n"), F.max("batch_id").alias("last")).first()
     if stats["n"] < every:
         return
-    view = read_upserted(spark, root, schema)
-    view.write.mode("overwrite").parquet(f"{root}/base/upto={stats['last']}")
+    read_upserted(spark, root, schema).write.mode("overwrite").parquet(f"{root}/base/upto={stats['last']}")
+    spark.createDataFrame([(stats["last"],)], "upto long").coalesce(1).write.mode("append").json(f"{root}/complete_bases")
 
 
 def touched_days(batch_marks: DataFrame, spine: DataFrame) -> DataFrame:

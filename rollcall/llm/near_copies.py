@@ -16,7 +16,9 @@ intersection is at least 85 % of their union.
 4. Connected components over confirmed links give the result.
 
 With 20 bands of 5 minima, two documents of similarity 0.85 share no band in
-about one of 100,000 cases, and more similar ones still more rarely.
+about one of 100,000 cases, and more similar ones still more rarely. Dropping
+near copies from a corpus links from 80 % on; there about 4 of 10,000 pairs of
+similarity 0.80 share no band.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from rollcall.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
+#: Least similarity of documents of which a corpus keeps only one.
+DROP_PERCENT = 80
 BANDS, ROWS = 20, 5
 #: Documents of a candidate group that one side of a comparison holds.
 BLOCK = 512
@@ -223,6 +227,6 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component of near copies, with its columns."""
-    gone = near_copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    """One document of each component of near copies of at least 80 % similarity, with its columns."""
+    gone = near_copy_groups(docs, percent=DROP_PERCENT).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, docs["doc_id"].cast("long") == gone["_gone"], "left_anti")

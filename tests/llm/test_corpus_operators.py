@@ -76,6 +76,16 @@ def test_near_copies_match_all_pairs(spark, corpus):
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_are_dropped_from_80_percent_on(spark):
+    """Two changed words leave 106 of 126 runs in common (84 %), three leave 101 of 131 (77 %)."""
+    base, apart = words(1, 120), words(2, 120)
+    changed = [w if k not in (40, 80) else "changed" for k, w in enumerate(base)]
+    further = [w if k not in (30, 60, 90) else "changed" for k, w in enumerate(apart)]
+    docs = frame(spark, [(k, " ".join(x)) for k, x in enumerate([base, changed, apart, further])])
+    assert near_copies.near_copy_groups(docs).where("kept").count() == 4
+    assert sorted(r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()) == [0, 2, 3]
+
+
 def test_exact_copies_keep_the_longest_then_the_first(spark, corpus):
     docs, texts = corpus
     groups = {}

@@ -4,7 +4,8 @@ Benchmark items are cut into passages of at most 48 words and weighed by
 TF-IDF, with document frequencies counted over the whole corpus. A randomised
 singular value decomposition of these passages gives the latent space. Every
 document is read in overlapping windows that hold any 48 consecutive words;
-windows near a passage in the latent space become candidates. A candidate
+windows that hold enough of a passage's weight in the latent space become
+candidates; what else stands in a window does not count against it. A candidate
 counts when enough of the passage appears in order (longest common
 subsequence) and its answer words, the rarest ones, are there.
 
@@ -31,7 +32,7 @@ from rollcall.llm.common import documents, in_pieces, split_words
 PASSAGE_WORDS = 48
 #: Passages that share one latent space.
 BLOCK_PASSAGES = 512
-#: Least cosine of a candidate, share of an item's words found in order, and share of a passage's answer words.
+#: Least cosine of a passage and its own words in a window, share of an item's words found in order, and share of a passage's answer words.
 SIMILARITY, OVERLAP, ANSWER = 0.35, 0.6, 0.5
 ANSWER_WORDS = 8
 _EDGES = "\"'`*#$%&!?.,;:-_()[]{}<>|~^=+/\\«»“”‘’…"
@@ -104,15 +105,15 @@ def index_passages(passages: Passages, docs: DataFrame) -> Passages:
     for term, n in counted.groupBy("term").agg(F.sum("n")).collect():  # at most one row for each benchmark word
         seen[term] = n
     passages.weights = np.log((docs.count() + 2) / (seen + 1))
-    tf = np.zeros((len(passages.words), len(passages.terms)), np.float32)
-    for row, words in zip(tf, passages.words, strict=True):
-        np.add.at(row, words, 1)
-    weighed = tf * passages.weights.astype(np.float32)
-    weighed /= np.maximum(np.linalg.norm(weighed, axis=1, keepdims=True), 1e-9)
-    passages.latent = randomised_svd(weighed, BLOCK_PASSAGES).astype(np.float32)
-    index = weighed @ passages.latent
-    passages.index = (index / np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    # A word that no document has cannot tell which document holds the answer.
+    # A word that no document has cannot tell which document holds the passage or its answer.
+    passages.weights[seen == 0] = 0
+    weighed = np.zeros((len(passages.words), len(passages.terms)), np.float32)
+    for row, words in zip(weighed, passages.words, strict=True):
+        row[words] = passages.weights[words]
+    size = np.maximum(np.linalg.norm(weighed, axis=1, keepdims=True), 1e-9)
+    # As many directions as passages: the product with a window is the squared weight of the words that both have.
+    passages.latent = randomised_svd(weighed / size, len(weighed)).astype(np.float32)
+    passages.index = (weighed @ passages.latent / size**2).astype(np.float32)
     present = [np.unique(x[seen[x] > 0]) for x in passages.words]
     passages.answers = [x[np.argsort(seen[x], kind="stable")[:ANSWER_WORDS]] for x in present]
     return passages
@@ -164,9 +165,9 @@ def _matches(passages: Passages, texts: pa.Array) -> list[list[dict]]:
         row = np.repeat(np.arange(len(some)), sizes)
         words = at[np.arange(len(row)) + np.repeat(begins[some] - np.cumsum(sizes) + sizes, sizes)]
         tf = np.zeros((len(some), terms + 1), np.float32)
-        np.add.at(tf.reshape(-1), (row * (terms + 1) + words)[words >= 0], np.float32(1))
-        place = (tf[:, :-1] * weights) @ passages.latent
-        cosine = (place / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)) @ passages.index.T
+        tf.reshape(-1)[(row * (terms + 1) + words)[words >= 0]] = 1
+        share = (tf[:, :-1] * weights) @ passages.latent @ passages.index.T
+        cosine = np.sqrt(np.clip(share, 0, 1))
         w, p = np.nonzero(cosine >= SIMILARITY)
         answered = (tf[w[:, None], wanted[p]] > 0).sum(1) >= least[p]
         for k, p in zip(w[answered].tolist(), p[answered].tolist(), strict=True):

@@ -158,6 +158,14 @@ def test_benchmark_items_are_found_with_some_words_changed(spark):
     assert decontamination.drop_leaking(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_beside_each_other(spark):
+    """A made-up list of short questions, one after another."""
+    items = [(k, " ".join(words(300 + k, 10))) for k in range(60)]
+    docs = frame(spark, [(1, "\n".join(t for _, t in items)), *((k, " ".join(words(400 + k, 200))) for k in range(2, 30))])
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.select("doc_id", F.inline("leaks")).collect()) == [(1, k) for k in range(60)]
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence(np.array([1, 2, 3, 2, 4]), np.array([2, 9, 3, 4, 4])) == 3
 

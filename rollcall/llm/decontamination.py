@@ -7,7 +7,8 @@ document is read in overlapping windows that hold any 48 consecutive words;
 windows that hold enough of a passage's weight in the latent space become
 candidates; what else stands in a window does not count against it. A candidate
 counts when enough of the passage appears in order (longest common
-subsequence) and its answer words, the rarest ones, are there.
+subsequence) and its answer words, the rarest ones, are there. One such passage
+is enough to report the item: part of a long item gives its answer away too.
 
 Items are taken in blocks of bounded size, each with a latent space wide enough
 for all its passages, so a larger benchmark loses no precision. A document is
@@ -32,7 +33,7 @@ from rollcall.llm.common import documents, in_pieces, split_words
 PASSAGE_WORDS = 48
 #: Passages that share one latent space.
 BLOCK_PASSAGES = 512
-#: Least cosine of a passage and its own words in a window, share of an item's words found in order, and share of a passage's answer words.
+#: Least cosine of a passage and its own words in a window, share of its words found in order, and share of a passage's answer words.
 SIMILARITY, OVERLAP, ANSWER = 0.35, 0.6, 0.5
 ANSWER_WORDS = 8
 _EDGES = "\"'`*#$%&!?.,;:-_()[]{}<>|~^=+/\\«»“”‘’…"
@@ -43,7 +44,6 @@ _LEAKS = "array<struct<item_id:bigint,overlap:double,similarity:double>>"
 class Passages:
     item: list[int]
     words: list[np.ndarray]
-    item_words: dict[int, int]
     terms: pa.Array
     answers: list[np.ndarray] | None = None
     weights: np.ndarray | None = None
@@ -63,9 +63,8 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 def cut_passages(items: list[tuple[int, str]]) -> Passages:
     """Cut items into passages of nearly equal length."""
     starts, codes, terms = plain_words(pa.array([text for _, text in items], pa.string()))
-    out = Passages([], [], {}, terms)
+    out = Passages([], [], terms)
     for (item, _), a, b in zip(items, starts[:-1], starts[1:], strict=True):
-        out.item_words[item] = out.item_words.get(item, 0) + int(b - a)
         for part in np.array_split(codes[a:b], -(-(b - a) // PASSAGE_WORDS)) if b > a else []:
             out.item.append(item)
             out.words.append(part)
@@ -175,24 +174,30 @@ def _matches(passages: Passages, texts: pa.Array) -> list[list[dict]]:
             key = (int(owner[windows[window]]), p)
             length = common_subsequence(passages.words[p], at[begins[window] : ends[window]])
             best[key] = max(best.get(key, (0, 0.0)), (length, float(cosine[k, p])))
-    total: dict[tuple[int, int], tuple[int, float]] = {}
-    for (d, p), (length, cosine) in best.items():
-        before = total.get((d, passages.item[p]), (0, 0.0))
-        total[d, passages.item[p]] = (before[0] + length, max(before[1], cosine))
-    for (d, item), (length, cosine) in sorted(total.items()):
-        share = length / passages.item_words[item]
+    for (d, p), (length, cosine) in sorted(best.items()):
+        share = length / len(passages.words[p])
         if share >= OVERLAP:
-            out[d].append({"item_id": item, "overlap": share, "similarity": cosine})
+            out[d].append({"item_id": passages.item[p], "overlap": share, "similarity": cosine})
     return out
 
 
+def _by_item(leaks: list[dict]) -> list[dict]:
+    """The passage of each item of which most was found."""
+    best: dict[int, dict] = {}
+    for leak in leaks:
+        before = best.setdefault(leak["item_id"], leak)
+        if (leak["overlap"], leak["similarity"]) > (before["overlap"], before["similarity"]):
+            best[leak["item_id"]] = leak
+    return [best[item] for item in sorted(best)]
+
+
 def _with_leaks(docs: DataFrame, passages: Passages) -> DataFrame:
     names = docs.columns
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64()), ("similarity", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            leaks = [(a or []) + b for a, b in zip(batch["leaks"].to_pylist(), _matches(passages, batch["text"]), strict=True)]
+            leaks = [_by_item((a or []) + b) for a, b in zip(batch["leaks"].to_pylist(), _matches(passages, batch["text"]), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names[:-1]), pa.array(leaks, kind)], names=names)
 
     return docs.mapInArrow(run, T.StructType(docs.schema.fields))
@@ -202,9 +207,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All columns of ``docs``, then ``leaks``: the benchmark items that each text holds.
 
     A column of ``docs`` named ``leaks`` is replaced. An item counts when 60 %
-    of its words are found in order. Null and empty texts hold none; items
-    without id or words are passed over, and rows that repeat an item's id and
-    text are one item.
+    of the words of one of its passages are found in order; ``overlap`` is that
+    share for the passage of which most was found. Null and empty texts hold
+    none; items without id or words are passed over. Different texts of one id
+    are searched apart and reported once under that id.
     """
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id is not null and text is not null").select(

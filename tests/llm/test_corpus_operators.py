@@ -166,6 +166,16 @@ def test_benchmark_items_are_found_beside_each_other(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.select("doc_id", F.inline("leaks")).collect()) == [(1, k) for k in range(60)]
 
 
+def test_part_of_a_long_benchmark_item_is_found(spark):
+    """Half of a long item, and one of two texts that share an id."""
+    long, one, two = words(500, 200), words(501, 40), words(502, 41)
+    items = [(1, " ".join(long)), (2, " ".join(one)), (2, " ".join(two))]
+    texts = [(1, [*words(503, 60), *long[50:150], *words(504, 60)]), (2, [*words(505, 30), *one]), (3, one + two), (4, words(506, 300))]
+    docs = frame(spark, [(k, " ".join(x)) for k, x in texts])
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.select("doc_id", F.inline("leaks")).collect()) == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence(np.array([1, 2, 3, 2, 4]), np.array([2, 9, 3, 4, 4])) == 3
 

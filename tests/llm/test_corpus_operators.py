@@ -247,6 +247,35 @@ def test_licences_are_stated_or_inherited(spark):
                      "e/f.py": ("GPL-3.0", "COPYING"), "COPYING": ("GPL-3.0", "COPYING")}
 
 
+def test_whole_licences_headers_and_identifiers_are_told_apart(spark):
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    gnu = """/* tool.c - a made-up program
+ *
+ * Copyright (C) 2001 A. Writer
+ *
+ * This {kind} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {name} Public License
+ * as published by the Free Software Foundation; either version {version}
+ * of the License, or (at your option) any later version.
+ *
+ * This {kind} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name} Public License for more details.
+ */
+int main() {{ return 0; }}
+"""
+    texts = {f"{name}/LICENSE": (name, "Copyright (c) 2001 A. Writer\n\n" + text) for name, text in full.items()}
+    texts |= {f"{name}/top/COPYING": (name, "\n".join(full[name].split("\n")[:12])) for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1")}
+    for license, name, version in (("GPL-2.0", "General", 2), ("GPL-3.0", "General", 3), ("LGPL-2.1", "Lesser General", 2.1), ("AGPL-3.0", "Affero General", 3)):
+        texts[f"{license}.c"] = license, gnu.format(kind="program", name=name, version=version)
+    for k, expression in enumerate(("GPL-2.0-only", "MIT", "(MIT OR Apache-2.0)", "GPL-2.0-or-later WITH Classpath-exception-2.0")):
+        texts[f"{k}.h"] = expression, f"/* SPDX-License-Identifier: {expression} */\nint x;"
+    files = [(path, text) for path, (_, text) in texts.items()] + [("ISC/below/x.js", "let x = 1")]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: license for path, (license, _) in texts.items()} | {"ISC/below/x.js": "ISC"}
+
+
 def test_unmarked_turns_take_their_role_from_their_neighbours(spark):
     """The chats are made up for the test."""
     chats = [(k, f"User: question {k}?\n\nAssistant: first line\nsecond line\n\n{'User: ' * (k % 2)}more", ["+user", "+assistant", "assistant", "+user"]) for k in range(40)]

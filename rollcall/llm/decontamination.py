@@ -212,11 +212,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     none; items without id or words are passed over. Different texts of one id
     are searched apart and reported once under that id.
     """
+    out = docs.drop("leaks").withColumn("leaks", F.lit(None).cast(_LEAKS))
+    for passages in _indexed_blocks(docs, benchmark):
+        out = _with_leaks(out, passages)
+    return out
+
+
+def _indexed_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Passages]:
+    """The benchmark's passages in blocks of bounded size."""
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
     )
-    out = docs.drop("leaks").withColumn("leaks", F.lit(None).cast(_LEAKS))
     block: list[tuple[int, str]] = []
     size = 0
     blocks = []
@@ -230,13 +237,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for some in [*blocks, block]:
         passages = cut_passages(some)
         if passages.words:
-            out = _with_leaks(out, index_passages(passages, docs))
-    return out
+            yield index_passages(passages, docs)
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns."""
-    return benchmark_leaks(docs, benchmark).where("leaks is null or size(leaks) = 0").select(*docs.columns)
+    """The documents that hold no benchmark item, unchanged."""
+
+    def clean(passages: Passages):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_pieces(batches):
+                yield batch.filter(pa.array([not found for found in _matches(passages, batch["text"])], pa.bool_()))
+
+        return run
+
+    out = docs
+    for passages in _indexed_blocks(docs, benchmark):
+        out = out.mapInArrow(clean(passages), docs.schema)
+    return out
 
 
 def leaking_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,11 +122,11 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; rows that repeat a ``doc_id`` and its text become one."""
-    gone = exact_copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
-    marked = docs.withColumn("_digest", digest(F.col("text")))
-    left = marked.join(gone, (F.col("doc_id") == F.col("_id")) & (F.col("_digest") == F.col("_text")), "left_anti")
-    return left.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
+    """The documents that stay, unchanged; rows that repeat a ``doc_id`` and its text become one."""
+    gone = exact_copy_groups(docs).where("not kept").select("doc_id", "text_sha256")
+    # The whole row travels as one column, so no name of its own can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), digest(F.col("text")).alias("text_sha256"))
+    return rows.join(gone, ["doc_id", "text_sha256"], "left_anti").dropDuplicates(["doc_id", "text_sha256"]).select("row.*")
 
 
 def document_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

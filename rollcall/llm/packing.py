@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ _END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE splits a text before merging: contractions, letters, digits, other signs, white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space (as Unicode defines it) that are too long for the pattern's search ahead.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Byte sequences and their ids from a rank file (base64 and id in each line)."""
@@ -42,14 +46,27 @@ def _tokenise(ranks: dict[bytes, int], end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
+        encoding, whole = (
+            tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)}) for split in (_SPLIT, r"\s+")
+        )
+
+        def encode(text: str) -> list[int]:
+            ids, at = [], 0
+            for run in _LONG_BLANKS.finditer(text):
+                # The last blank before a word belongs to what follows.
+                end = run.end() - (run.end() < len(text))
+                ids += plain(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+                at = end
+            return ids + plain(text[at:])
+
+        def plain(text: str) -> list[int]:
+            return encoding.encode(text, allowed_special="all") if _END_OF_TEXT in text else encoding.encode_ordinary(text)
+
         part, before = TaskContext.get().partitionId(), 0
         for batch in in_pieces(batches):
             sizes, starts, packed = [], [], []
             for text in batch["text"].to_pylist():
-                text = text or ""
-                ids = encoding.encode(text, allowed_special="all") if _END_OF_TEXT in text else encoding.encode_ordinary(text)
-                ids.append(end_id)
+                ids = [*encode(text or ""), end_id]
                 packed.append(np.array(ids, np.uint16 if len(ranks) < 2**16 else np.uint32).tobytes())
                 sizes.append(len(ids))
                 starts.append(before)

@@ -32,7 +32,7 @@ from rollcall.llm.common import documents, in_pieces, in_training_fold, lanes, s
 #: Labelled documents that training looks at: so many of each label, and none longer than so many characters.
 SAMPLE_PER_LABEL, SAMPLE_CHARS = 3000, 20_000
 THRESHOLD = 0.7
-#: The chain is cut after so many words.
+#: Training takes texts apart into chains of so many words; scoring runs the chain over the whole text.
 _CHAIN = 64
 _PREFIXES = (3, 4, 5, 32)
 _EDGES = "\"'`*#$%&!?.,;:-_()[]{}<>|~^=+/\\"
@@ -83,10 +83,22 @@ def _token_probabilities(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndar
     for keys, known, weights in zip(_keys(vocabulary), model.prefixes, model.weights, strict=True):
         at = pc.fill_null(pc.index_in(keys, value_set=known), len(weights)).to_numpy(zero_copy_only=False)
         score += np.append(weights, 0.0)[at]
-    place, full, n = lanes(starts, _CHAIN)
-    emission = np.zeros(n * _CHAIN)
-    emission[place] = score[codes]
-    return starts, _marginals(emission.reshape(n, _CHAIN), full, model.moves).ravel()[place]
+    lengths, p = np.diff(starts), np.empty(len(codes))
+    sizes = np.ceil(np.log2(np.maximum(lengths, 1)))
+    for size in np.unique(sizes[lengths > 0]):  # texts of similar length side by side
+        some = np.flatnonzero((sizes == size) & (lengths > 0))
+        full = np.arange(lengths[some].max()) < lengths[some, None]
+        at = (starts[some, None] + np.arange(full.shape[1]))[full]
+        emission = np.zeros(full.shape)
+        emission[full] = score[codes[at]]
+        p[at] = _marginals(emission, full, model.moves)[full]
+    return starts, p
+
+
+def _document_scores(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score of each document, offset of its first word, and the probability of every word."""
+    starts, p = _token_probabilities(model, texts)
+    return 1 / (1 + np.exp(-np.clip(_evidence(starts, p) @ model.calibration, -30, 30))), starts, p
 
 
 def _evidence(starts: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -242,8 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             texts = batch["text"]
-            starts, p = _token_probabilities(model, texts)
-            score = 1 / (1 + np.exp(-np.clip(_evidence(starts, p) @ model.calibration, -30, 30)))
+            score, starts, p = _document_scores(model, texts)
             spans: list[list[dict[str, int]]] = [[] for _ in range(batch.num_rows)]
             for k in np.unique(np.searchsorted(starts, np.flatnonzero(p >= 0.5), side="right") - 1):
                 spans[k] = _spans(texts[int(k)].as_py(), p[starts[k] : starts[k + 1]])
@@ -255,8 +266,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with their columns."""
-    return score_toxicity(docs, fit(docs, labels)).where(F.col("toxicity") < threshold).select(*docs.columns)
+    """The documents that score below ``threshold``, unchanged; without a model all of them."""
+    model = fit(docs, labels)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            yield batch.filter(pa.array(_document_scores(model, batch["text"])[0] < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

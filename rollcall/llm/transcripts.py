@@ -26,48 +26,59 @@ MARKERS = {
     "user": ("user", "human", "question", "q", "customer", "me"),
     "assistant": ("assistant", "ai", "bot", "answer", "a", "agent", "model"),
 }
-_MARKER = re.compile(r"^\s*(?:[#*>\[(<|]*\s*)([A-Za-z]{1,20})\s*[\])>|*]*\s*(?::|\]|\*\*|$)\s*")
-SAMPLE_TRANSCRIPTS = 2000
-_SEEN = (len(ROLES) + 2) * 2 * 2
+_MARKER = re.compile(r"[#*>\[(<|]{0,8}\s{0,8}([A-Za-z]{1,20})\s{0,8}[\])>|*]{0,8}\s{0,8}(?::|\]|\*\*|$)\s*")
+_LINE = re.compile(r"[^\r\n]+")
+_STATES, _SEEN = 2 * len(ROLES), (len(ROLES) + 2) * 2 * 2
 
 
-def _read(text: str) -> tuple[list[str], np.ndarray]:
-    """Lines that hold text, without their markers, and what each one shows."""
+def _read(text: str) -> tuple[list[tuple[int, int, int | None]], np.ndarray]:
+    """Lines that hold text: where each begins, where its marker ends and whose that is; and what each line shows."""
     roles = {name: k for k, role in enumerate(ROLES) for name in MARKERS[role]}
-    lines, shown, gap = [], [], True
-    for line in re.split(r"\r\n|\r|\n", text):
-        if not line.strip():
-            gap = True
+    lines, shown, last = [], [], 0
+    for line in _LINE.finditer(text):
+        plain = line[0].strip()
+        if not plain:
             continue
-        found = _MARKER.match(line)
+        found = _MARKER.match(plain)
         role = roles.get(found[1].lower()) if found else None
-        kind = len(ROLES) + 1 if role is None else role
-        lines.append(line if role is None else line[found.end() :])
-        shown.append((kind * 2 + gap) * 2 + line.rstrip().endswith("?"))
-        gap = False
+        gap = not lines or len(re.findall(r"\r\n|\r|\n", text[last : line.start()])) > 1
+        indent = len(line[0]) - len(line[0].lstrip())
+        lines.append((line.start(), line.start() + (indent + found.end() if found and role is not None else 0), role))
+        shown.append(((len(ROLES) + 1 if role is None else role) * 2 + gap) * 2 + plain.endswith("?"))
+        last = line.end()
     return lines, np.array(shown, np.int64)
 
 
-def fit_roles(labelled: DataFrame, most: int = SAMPLE_TRANSCRIPTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log probabilities of first states, moves and lines, counted on a bounded sample.
-
-    ``labelled`` has a transcript in ``text`` and in ``line_roles`` the role of
-    each line that holds text, with ``+`` before it where a turn begins.
-    """
-    states = 2 * len(ROLES)
-    first, moves, shows = np.full(states, 0.1), np.full((states, states), 0.1), np.full((states, _SEEN), 0.1)
-    first[1::2] = moves[:, :] = 0.1
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = {f"{'+' * begins}{role}": 2 * k + (not begins) for k, role in enumerate(ROLES) for begins in (True, False)}
-    for text, roles in labelled.orderBy(F.xxhash64("text"), "text").limit(most).select("text", "line_roles").collect():
-        path, seen = [number.get(r) for r in roles or []], _read(text or "")[1]
-        if not path or None in path or len(path) != len(seen):
-            continue
-        first[path[0]] += 1
-        np.add.at(moves, (path[:-1], path[1:]), 1)
-        np.add.at(shows, (path, seen), 1)
+    first, moves, shows = np.zeros(_STATES, np.int64), np.zeros((_STATES, _STATES), np.int64), np.zeros((_STATES, _SEEN), np.int64)
+    for batch in batches:
+        for text, roles in zip(batch["text"].to_pylist(), batch["line_roles"].to_pylist(), strict=True):
+            path, seen = [number.get(r) for r in roles or []], _read(text or "")[1]
+            if path and None not in path and len(path) == len(seen):
+                first[path[0]] += 1
+                np.add.at(moves, (path[:-1], path[1:]), 1)
+                np.add.at(shows, (path, seen), 1)
+    counts = np.concatenate([first, moves.ravel(), shows.ravel()])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["cell", "n"])
+
+
+def fit_roles(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probabilities of first states, moves and lines, counted over all of ``labelled``.
+
+    It has a transcript in ``text`` and in ``line_roles`` the role of each line
+    that holds text, with ``+`` before it where a turn begins. Transcripts are
+    counted where they are read; only the counts are brought together.
+    """
+    ship_package(labelled.sparkSession)
+    counts = np.full(_STATES * (1 + _STATES + _SEEN), 0.1)
+    for cell, n in labelled.select("text", "line_roles").mapInArrow(_counted, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] += n
+    first, moves, shows = np.split(counts, [_STATES, _STATES * (1 + _STATES)])
+    moves, shows = moves.reshape(_STATES, _STATES), shows.reshape(_STATES, _SEEN)
     first[1::2] = 1e-9  # a transcript begins with the beginning of a turn
-    for k in range(states):  # a turn goes on in the role in which it began
-        moves[k, [j for j in range(1, states, 2) if j // 2 != k // 2]] = 1e-9
+    for k in range(_STATES):  # a turn goes on in the role in which it began
+        moves[k, [j for j in range(1, _STATES, 2) if j // 2 != k // 2]] = 1e-9
     return np.log(first / first.sum()), np.log(moves / moves.sum(1, keepdims=True)), np.log(shows / shows.sum(1, keepdims=True))
 
 
@@ -91,7 +102,9 @@ def recover_turns(transcripts: DataFrame, model: tuple[np.ndarray, np.ndarray, n
 
     ``turns`` are structs of ``role`` and ``text``; ``rendered`` holds each as
     ``<|role|>``, its text and ``<|end|>`` on lines of their own. Null, empty
-    and blank texts have no turns and render as an empty text.
+    and blank texts have no turns and render as an empty text. Of a turn's text
+    only its speaker marker is left out, and line breaks around it; words that
+    look like a marker elsewhere, indents and blank lines stay.
     """
     ship_package(transcripts.sparkSession)
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -100,13 +113,14 @@ def recover_turns(transcripts: DataFrame, model: tuple[np.ndarray, np.ndarray, n
         for batch in batches:
             every, rendered = [], []
             for text in batch["text"].to_pylist():
-                lines, seen = _read(text or "")
-                turns: list[tuple[str, list[str]]] = []
-                for state, line in zip(likeliest_states(*model, seen), lines, strict=True):
-                    if state % 2 == 0 or not turns:
-                        turns.append((ROLES[state // 2], []))
-                    turns[-1][1].append(line)
-                found = [{"role": role, "text": "\n".join(parts).strip()} for role, parts in turns]
+                text = text or ""
+                lines, seen = _read(text)
+                begins: list[tuple[int, int, int]] = []
+                for state, (start, after, marked) in zip(likeliest_states(*model, seen), lines, strict=True):
+                    if state % 2 == 0 or not begins:
+                        begins.append((state // 2, start, after if marked == state // 2 else start))
+                ends = [start for _, start, _ in begins[1:]] + [len(text)]
+                found = [{"role": ROLES[role], "text": text[at:end].strip("\r\n")} for (role, _, at), end in zip(begins, ends, strict=False)]
                 every.append(found)
                 rendered.append("\n".join(f"<|{t['role']}|>\n{t['text']}\n<|end|>" for t in found))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(every, kind), pa.array(rendered, pa.string())], names=["id", "turns", "rendered"])

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from rollcall.llm import (
     toxicity,
     transcripts,
 )
+from rollcall.llm.common import in_pieces, split_words
 from rollcall.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +88,28 @@ def test_near_copies_are_dropped_from_80_percent_on(spark):
     assert sorted(r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()) == [0, 2, 3]
 
 
+def test_words_do_not_depend_on_how_a_batch_is_cut():
+    texts = pa.array([None, "One TWO", " É\tÜber ALLES ", "", "x Y" * 9, "Last"] * 3)
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    for lower in (False, True):
+        found = []
+        for piece in in_pieces([batch], most_bytes=12):
+            starts, codes, vocabulary = split_words(piece["text"], lower)
+            found += [[vocabulary[int(k)].as_py() for k in codes[a:b]] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        plain = lambda text: re.sub("[A-Z]", lambda x: x[0].lower(), text) if lower else text
+        assert found == [WORDS.findall(plain(t or "")) for t in texts.to_pylist()]
+
+
+def test_near_copies_in_a_batch_of_many_megabytes(spark):
+    """Long texts stand between the copies, so the batch is cut several times."""
+    texts = []
+    for k in range(12):
+        texts += [(3 * k, " ".join(words(1000 + k, 200)).upper()), (3 * k + 1, " ".join(map(str, range(k * 250_000, k * 250_000 + 250_000)))), (3 * k + 2, " ".join(words(1000 + k, 200)))]
+    found = near_copies.near_copy_groups(frame(spark, texts).coalesce(1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - 2 if k % 3 == 2 else k for k in range(36)}
+    assert {r["n_shingles"] for r in found if r["doc_id"] % 3 != 1} == {196}
+
+
 def test_exact_copies_keep_the_longest_then_the_first(spark, corpus):
     docs, texts = corpus
     groups = {}
@@ -284,3 +308,55 @@ def test_unmarked_turns_take_their_role_from_their_neighbours(spark):
     got = {r["id"]: r for r in transcripts.recover_turns(odd, transcripts.fit_roles(labelled)).collect()}
     assert [(t["role"], t["text"]) for t in got[1]["turns"]] == [("user", "hi"), ("assistant", "well\nhello"), ("user", "what?")]
     assert got[2]["turns"] == got[3]["turns"] == [] and got[2]["rendered"] == ""
+
+
+def test_turns_keep_all_words_and_blank_lines(spark):
+    """A made-up chat whose turns hold code, an empty line and words that look like speaker markers."""
+    chats = [(k, f"User: question {k}?\n\nAssistant: first\n\n    second\nAnswer: {k}\n\nUser: more?", ["+user", "+assistant", "assistant", "assistant", "+user"]) for k in range(40)]
+    labelled = spark.createDataFrame(chats, "id long, text string, line_roles array<string>")
+    turns = [("user", "sum?\n"), ("assistant", "  def f():\n\n\n        return 42\nAnswer: 42\nA"), ("user", "  thanks?")]
+    text = "User: sum?\n\nAssistant:" + turns[1][1] + "\n\nUser:" + turns[2][1] + "\n" + " " * 100_000
+    found = transcripts.recover_turns(spark.createDataFrame([(1, text)], "id long, text string"), transcripts.fit_roles(labelled)).first()["turns"]
+    assert [t["role"] for t in found] == ["user", "assistant", "user"]
+    assert [t["text"].split() for t in found] == [t.split() for _, t in turns]
+    assert "\n\n\n        return" in found[1]["text"]
+
+
+@pytest.mark.parametrize("drop", ["toxic", "exact", "near", "leaking"])
+def test_kept_documents_are_unchanged(spark, drop):
+    """Columns that bear names of the operators' own results keep their values."""
+    kind = "doc_id long, text string, toxicity double, leaks string, row string, _id long, text_sha256 string, component_id int, kept boolean"
+    docs = spark.createDataFrame([(k, " ".join(words(k, 40)), 0.25, "own", "r", 5, "sha", 3, False) for k in range(30)] + [(40, None, None, None, None, None, None, None, None)], kind)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, toxic int")
+    items = spark.createDataFrame([(1, " ".join(words(99, 30)))], "item_id long, text string")
+    kept = {
+        "toxic": lambda: toxicity.drop_toxic(docs, labels, threshold=1.1),
+        "exact": lambda: exact_copies.drop_exact_copies(docs),
+        "near": lambda: near_copies.drop_near_copies(docs),
+        "leaking": lambda: decontamination.drop_leaking(docs, items),
+    }[drop]()
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_very_long_blanks_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + blank * n + tail for blank in (" ", "\n", "\t ") for n, tail in ((11_000, "b"), (11_000, ""), (10_000, "\u00a0x"))]
+    rows = packing.pack(frame(spark, enumerate(texts)), packing.default_ranks()).orderBy("doc_id", "start").collect()
+    for key, text in enumerate(texts):
+        assert [i for r in rows if r["doc_id"] == key for i in r["ids"]] == [*known.encode(text, add_special_tokens=False).ids, 1]
+    long = packing.pack(frame(spark, [(1, "a" + " " * 2_000_000 + "b")]), packing.default_ranks())
+    assert long.agg(F.sum("length") == F.max("doc_tokens")).first()[0]
+
+
+def test_toxic_chain_runs_over_the_whole_text():
+    """The probabilities of a long chain equal those summed over all ways to label it."""
+    emission, moves = np.random.default_rng(2).normal(0, 1, (2, 9)), np.array([[0.3, -1.0], [0.2, 0.9]])
+    full = np.array([[True] * 9, [True] * 6 + [False] * 3])
+    got = toxicity._marginals(np.where(full, emission, 0), full, moves)
+    for row, n in ((0, 9), (1, 6)):
+        ways = np.array(list(np.ndindex(*[2] * n)))
+        weight = np.exp((ways * emission[row, :n]).sum(1) + moves[ways[:, :-1], ways[:, 1:]].sum(1))
+        assert np.allclose(got[row, :n], (weight[:, None] * ways).sum(0) / weight.sum())

@@ -122,7 +122,7 @@ def lanes(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
     return place, full.reshape(-1, width), int(first[-1])
 
 
-def in_pieces(batches, column: str = "text", most_bytes: int = 8 << 20):
+def in_pieces(batches, column: str = "text", most_bytes: int = 4 << 20):
     """Cut record batches so that a piece holds at most ``most_bytes`` of text, or a single row."""
     for batch in batches:
         if not batch.num_rows:

@@ -17,9 +17,13 @@ from rollcall.config import fresh_dir
 from rollcall.llm.common import documents, stored
 
 #: State on disk; without preallocation, which takes 4 MB for each partition of the state, however little it holds.
+#: All partitions of an executor share one bound for what they hold in memory, and are closed soon after the stream ends.
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",
 }
 
 

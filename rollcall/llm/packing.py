@@ -46,16 +46,17 @@ def _tokenise(ranks: dict[bytes, int], end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding, whole = (
-            tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)}) for split in (_SPLIT, r"\s+")
-        )
+        def pattern(split: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
+
+        encoding = pattern(_SPLIT)
 
         def encode(text: str) -> list[int]:
             ids, at = [], 0
             for run in _LONG_BLANKS.finditer(text):
                 # The last blank before a word belongs to what follows.
                 end = run.end() - (run.end() < len(text))
-                ids += plain(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+                ids += plain(text[at : run.start()]) + pattern(r"\s+").encode_ordinary(text[run.start() : end])
                 at = end
             return ids + plain(text[at:])
 

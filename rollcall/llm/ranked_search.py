@@ -90,11 +90,11 @@ def _best(item: np.ndarray, score: np.ndarray, doc: np.ndarray, top: int) -> tup
     return item[kept], score[kept], doc[kept]
 
 
-def rank_segment(doc, m, owner, term, tf, item, item_term, weight, items: int, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def rank_segment(doc, m, owner, term, tf, item, item_term, weight, terms: int, items: int, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best documents of a segment for queries ``0..items-1``: query, score and document.
 
     ``owner``, ``term`` and ``tf`` are the segment's postings, ``item``,
-    ``item_term`` and ``weight`` the queries' terms, both with terms numbered alike.
+    ``item_term`` and ``weight`` the queries' terms; both number terms ``0..terms-1``.
     """
     strata, stratum = np.unique(m, return_inverse=True)
     by_stratum = np.argsort(stratum[owner], kind="stable")
@@ -108,8 +108,7 @@ def rank_segment(doc, m, owner, term, tf, item, item_term, weight, items: int, t
 
     order = np.argsort(item_term, kind="stable")
     item, weight = item[order], weight[order]
-    terms = np.arange(item_term.max(initial=-1) + 2)
-    users = np.searchsorted(item_term[order], terms)
+    users = np.searchsorted(item_term[order], np.arange(terms + 1))
     asked = np.diff(users)
 
     # The largest impact of each term in each stratum bounds its documents' scores.
@@ -159,7 +158,7 @@ def _rank(top: int):
             for a in range(0, len(names), step):
                 block = (item >= a) & (item < a + step)
                 n = min(step, len(names) - a)
-                ranked, score, docs = rank_segment(doc, m, owner, term, tf, item[block] - a, item_term[block], weight[block], n, top)
+                ranked, score, docs = rank_segment(doc, m, owner, term, tf, item[block] - a, item_term[block], weight[block], len(known), n, top)
                 out.append(pa.table({"item_id": names[ranked + a], "doc_id": docs, "score": score}))
         empty = pa.schema([("item_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.int64())]).empty_table()
         return pa.concat_tables([empty, *out])

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollcall.llm import quality, ranked_search, vector_codes
@@ -100,6 +101,17 @@ def test_ranking_equals_scoring_every_document(spark, top, most):
     assert [tuple(r) for r in found.orderBy("item_id", "rank").collect()] == plain_ranking(texts, queries, top)
 
 
+def test_queries_are_ranked_alike_in_blocks(monkeypatch):
+    """Invented term numbers; with room for few scores, each query is ranked alone."""
+    rng = np.random.default_rng(6)
+    terms = [np.unique(rng.integers(0, 50, 12)).tolist() for _ in range(40)]
+    index = pa.table({"id": range(40), "m": rng.integers(20, 24, 40), "terms": terms, "tfs": [[1 + t % 3 for t in x] for x in terms]})
+    queries = pa.table({"item_id": np.repeat(np.arange(9), 5), "term": np.arange(45) * 7 % 50, "weight": rng.integers(1, 900, 45)})
+    together = ranked_search._rank(4)(index, queries)
+    monkeypatch.setattr(ranked_search, "_SCORES", 50)
+    assert together.num_rows == 36 and ranked_search._rank(4)(index, queries).equals(together)
+
+
 def test_ranking_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")

@@ -21,6 +21,7 @@ from rollcall.functions import calendar as cal
 from rollcall.functions.codes import DEFAULT_POLICY, CodePolicy, absent_of, enrolled_of, present_of, repair_code
 from rollcall.functions.rates import PRESENT_THRESHOLDS, ada, ratio, threshold_flag
 from rollcall.operators.joins import broadcast_fixed
+from rollcall.operators.ranking import dense_rank
 
 FACT_COLUMNS = (
     "studentid",
@@ -279,23 +280,14 @@ def student_totals(fact: DataFrame, students: DataFrame) -> DataFrame:
     return totals.withColumn("ada", ada(F.col("present"), F.col("enrolled")))
 
 
-def dense_rank_within(df: DataFrame, partition, value: str, rank_name: str) -> DataFrame:
-    """Dense rank of ``value`` ascending within ``partition``; NULL values get a NULL rank.
-
-    Ranks are computed over the distinct values of each partition and joined
-    back, so a partition with very many rows (one large school and grade) sorts
-    only its distinct values, not all of its rows.
-    """
-    part = list(partition)
-    values = df.where(F.col(value).isNotNull()).select(*part, value).distinct()
-    ranked = values.withColumn(rank_name, F.dense_rank().over(Window.partitionBy(*part).orderBy(value)).cast("int"))
-    return df.join(ranked, [*part, value], "left")
+def student_ada(fact: DataFrame, students: DataFrame) -> DataFrame:
+    """Ranked year-to-date ADA for active students. The totals are computed for each step of the ranking; large jobs write them first."""
+    return ranked_students(student_totals(fact, students))
 
 
-def student_ada(fact: DataFrame, students: DataFrame) -> DataFrame:
-    """Ranked year-to-date ADA for active students: rank 1 is the worst attendance in its school and grade."""
-    totals = student_totals(fact, students)
-    ranked = dense_rank_within(totals, ["school_abbrev", "grade_level"], "ada", "ada_rank")
+def ranked_students(totals: DataFrame) -> DataFrame:
+    """Student totals, written before, with their rank: 1 is the worst attendance in its school and grade."""
+    ranked = dense_rank(totals, "ada", "ada_rank", ("school_abbrev", "grade_level"))
     return ranked.select(*STUDENT_KEYS, "enrolled", "present", "absent", "ada", "ada_rank").orderBy(
         "school_abbrev", "grade_level", F.asc_nulls_last("ada_rank"), "student_number"
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT_AS_OF, year_id_for
+from rollcall.config import DEFAULT_AS_OF, fresh_dir, year_id_for
 from rollcall.functions import calendar as cal
 from rollcall.functions.rates import ada
 from rollcall.operators import attendance as att
@@ -106,7 +106,15 @@ def ada_weekly_school_last_day(spark: SparkSession, base_dir: str, as_of: dt.dat
 def attend_student_ytd(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ranked year-to-date ADA per active student, school and grade; rank 1 is the lowest ADA."""
     inputs = load_inputs(spark, base_dir, as_of)
-    return att.student_ada(fact_of(inputs, as_of), inputs.students)
+    return att.ranked_students(_written_totals(fact_of(inputs, as_of), inputs))
+
+
+def _written_totals(fact: DataFrame, inputs: DashboardInputs) -> DataFrame:
+    """Student totals in a table of their own, since ranking reads them several times."""
+    totals = att.student_totals(fact, inputs.students)
+    path = fresh_dir(fact.sparkSession, "student_totals")
+    totals.write.parquet(path)
+    return fact.sparkSession.read.schema(totals.schema).parquet(path)
 
 
 def attend_all_grains(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -273,7 +281,7 @@ def build_marts(inputs: DashboardInputs, fact: DataFrame, grains: DataFrame | No
         daily = grains.where(F.col("grain") == grain_name).select("date", *grain, "enrolled", "present", "absent")
         marts[mart] = att.attend_daily(daily, grain, quarters)
         marts[weekly] = att.running_ada(marts[mart], grain)
-    marts["attend_student_ytd"] = att.student_ada(fact, inputs.students)
+    marts["attend_student_ytd"] = att.ranked_students(_written_totals(fact, inputs))
     return marts
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,16 @@ def current_run(spark: SparkSession, root: str) -> str:
     return spark.read.schema("run_dir string").json(f"{root.rstrip('/')}/_current").first()["run_dir"]
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; an empty one with ``schema`` if no run has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def count_rows(df: DataFrame) -> int:
     """Row count of a (written and re-read) table."""
     return df.select(F.count(F.lit(1))).first()[0]

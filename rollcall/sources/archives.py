@@ -53,13 +53,15 @@ def _look_into(body):
     csv.field_size_limit(2**31 - 1)
     try:
         with zipfile.ZipFile(io.BytesIO(body)) as z:
+            if z.testzip():  # reads every member; one that is damaged spoils the download
+                return None, None
             names = [n for n in z.namelist() if n.lower().endswith(".csv")]
             if f"{TERM_TABLE}.csv" not in names:
                 return names, None
             with z.open(f"{TERM_TABLE}.csv") as raw:
                 first = next(csv.DictReader(io.TextIOWrapper(raw, encoding="utf-8", newline=""), restval=""), {})
             return names, first.get(TERM_FIELD)
-    except (zipfile.BadZipFile, zlib.error, OSError, ValueError):
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, RuntimeError):
         return None, None
 
 

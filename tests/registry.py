@@ -1,8 +1,8 @@
 """Find a job function by name among the plan modules."""
 
-from rollcall.plans import assessments, change_gate, crosscheck, dashboard, sis_mirror, streams, tenant_ingest
+from rollcall.plans import assessments, change_gate, crosscheck, dashboard, early_warning, record_fields, sis_mirror, streams, tenant_ingest
 
-MODULES = (dashboard, tenant_ingest, sis_mirror, assessments, change_gate, streams, crosscheck)
+MODULES = (dashboard, tenant_ingest, sis_mirror, assessments, change_gate, streams, crosscheck, early_warning, record_fields)
 
 
 def job(name):

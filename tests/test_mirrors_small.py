@@ -148,6 +148,19 @@ def test_terms_replace_only_their_own_partition(spark, tmp_path):
                                 "TestStartDate", "TestDurationMinutes", "Score", "StandardError", "Percentile", "term_slug"}
 
 
+def test_a_damaged_download_is_listed_and_the_others_load(spark, tmp_path):
+    # Made-up downloads; in the second a byte of the stored results is changed.
+    base = str(tmp_path / "landing")
+    schema = "archive_id long, account string, file_name string, fetched_at timestamp, http_status int, body binary"
+    good, damaged = archive("Fall 2030-2031", 3), bytearray(archive("Winter 2030-2031", 2))
+    damaged[damaged.rindex(b"201")] ^= 1
+    rows = [(1, "a", "x.zip", T(2030, 9, 1), 200, good), (2, "a", "x.zip", T(2031, 1, 5), 200, bytes(damaged))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{base}/assessment_archives.parquet")
+    assert {r.archive_id for r in assessments.ingest_assessments(spark, base).collect()} == {1}
+    failed = spark.read.parquet(job_dir(spark, "assessments", dataset_key(base), "failed_downloads"))
+    assert [r.archive_id for r in failed.collect()] == [2]
+
+
 def test_a_table_without_rows_empties_its_term(spark, tmp_path):
     # Made-up downloads: the later one has students but no results, another has no students at all.
     base = str(tmp_path / "landing")

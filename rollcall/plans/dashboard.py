@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULT_AS_OF, fresh_dir, year_id_for
+from rollcall.config import DEFAULT_AS_OF, dataset_key, fresh_dir, job_dir, year_id_for
 from rollcall.functions import calendar as cal
 from rollcall.functions.rates import ada
 from rollcall.operators import attendance as att
@@ -199,7 +199,6 @@ def school_year_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
-    from rollcall.config import dataset_key, job_dir
     from rollcall.sinks.files import replace_table
 
     path = job_dir(spark, "staged", dataset_key(base_dir), name)
@@ -237,7 +236,7 @@ def extract_terms(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
 
 def export_attend_student_ipc(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the student-day fact as Arrow IPC files (one per partition) and return the export read back."""
-    from rollcall.config import dataset_key, job_dir, ship_package
+    from rollcall.config import ship_package
     from rollcall.sinks import arrow_ipc
     from rollcall.sinks.files import current_run, publish_run
 
@@ -288,35 +287,38 @@ def build_marts(inputs: DashboardInputs, fact: DataFrame, grains: DataFrame | No
 def attendance_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Whole dashboard job: stage, build the fact once, publish the eight marts; returns rows per mart.
 
-    The fact and the all-grain daily totals are each written once to the job
-    folder and re-read, which cuts their lineage: every mart starts from a
-    written table, and a lost executor recomputes from there. Each mart
-    replaces its previous folder whole.
+    Each mart replaces its previous folder whole.
     """
-    from rollcall.config import dataset_key, job_dir
+    root = job_dir(spark, "dashboard", dataset_key(base_dir))
+    counts = write_marts(spark, base_dir, as_of, f"{root}/work", f"{root}/marts")
+    return spark.createDataFrame(counts, "mart string, rows bigint")
+
+
+def write_marts(spark: SparkSession, base_dir: str, as_of: dt.date, work: str, out: str) -> list[tuple[str, int]]:
+    """Write the eight marts below ``out``; returns each one's number of rows.
+
+    The fact and the all-grain daily totals are each written once to ``work``
+    and re-read, which cuts their lineage: every mart starts from a written
+    table, and a lost executor recomputes from there.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from rollcall.sinks.files import replace_table
 
     inputs = load_inputs(spark, base_dir, as_of)
-    root = job_dir(spark, "dashboard", dataset_key(base_dir))
-    fact_path = f"{root}/work/attend_student"
-    replace_table(fact_of(inputs, as_of), fact_path)
-    fact = spark.read.parquet(fact_path)
-    grains_path = f"{root}/work/all_grains"
-    replace_table(att.all_grain_totals(fact), grains_path)
-    marts = build_marts(inputs, fact, spark.read.parquet(grains_path))
+    replace_table(fact_of(inputs, as_of), f"{work}/attend_student")
+    fact = spark.read.parquet(f"{work}/attend_student")
+    replace_table(att.all_grain_totals(fact), f"{work}/all_grains")
+    marts = build_marts(inputs, fact, spark.read.parquet(f"{work}/all_grains"))
 
     def publish(name: str) -> tuple[str, int]:
-        path = f"{root}/marts/{name}"
-        replace_table(marts[name], path)
-        return name, spark.read.parquet(path).count()
+        replace_table(marts[name], f"{out}/{name}")
+        return name, spark.read.parquet(f"{out}/{name}").count()
 
     # The marts are independent once the fact and grains are written, so their
     # jobs are submitted together and share the cluster's cores.
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=MART_WRITERS) as pool:
-        counts = list(pool.map(publish, MART_NAMES))
-    return spark.createDataFrame(counts, "mart string, rows bigint")
+        return list(pool.map(publish, MART_NAMES))
 
 
 # ---------------------------------------------------------------------------
@@ -381,7 +383,6 @@ def mark_quarantine(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT
 
     Returns the quarantine table (failing marks with their first failed check).
     """
-    from rollcall.config import dataset_key, job_dir
     from rollcall.operators import quality
     from rollcall.sinks.files import replace_table
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.plans.fetching import TableSlice, catch_up_days, fetch_tables
+from rollcall.plans.fetching import catch_up_days, fetch_tables, load_in_ranges
 from rollcall.plans.sis_mirror import IncompleteSliceError
 from rollcall.sources.service import ask
 
@@ -33,17 +33,18 @@ def paging_service(rows, broken=(), token=TOKEN):
 
 
 def test_slices_are_published_only_when_complete(spark, tmp_path):
-    root, slices = str(tmp_path / "tables"), [TableSlice("cc", ("a", "b"), "termid==1"), TableSlice("terms", ("a",)), TableSlice("none", ("a",))]
+    root, columns = str(tmp_path / "tables"), {"cc": ["a", "b"], "terms": ["a"], "none": ["a"]}
+    slices = spark.createDataFrame([("cc", "termid==1"), ("terms", None), ("none", None)], "table_name string, query_expression string")
     rows = {"cc": 25, "terms": 3, "none": 0}
     with pytest.raises(IncompleteSliceError) as failure:
-        fetch_tables(spark, slices, paging_service(rows, broken=(2,)), root, page_size=10, wait=0)
+        fetch_tables(spark, slices, columns, paging_service(rows, broken=(2,)), root, page_size=10, wait=0)
     assert [(r.table_name, r.page) for r in failure.value.missing.collect()] == [("cc", 2)]
     assert not os.path.exists(root)
 
-    got = fetch_tables(spark, slices, paging_service(rows), root, page_size=10, wait=0).collect()
+    got = fetch_tables(spark, slices, columns, paging_service(rows), root, page_size=10, wait=0).collect()
     assert sorted((r.table_name, r.query_expression, r.record_id) for r in got if r.table_name == "cc") == [("cc", "termid==1", k) for k in range(25)]
     assert {r.record_id: r.fields for r in got if r.table_name == "terms"} == {k: {"a": f"a{k}"} for k in range(3)}
-    fetch_tables(spark, slices[:1], paging_service({"cc": 4}), root, page_size=10, wait=0)
+    fetch_tables(spark, slices.where("table_name = 'cc'"), columns, paging_service({"cc": 4}), root, page_size=10, wait=0)
     published = {r.table_name: r["count"] for r in spark.read.json(f"{root}/slices").groupBy("table_name").count().collect()}
     assert published == {"cc": 4, "terms": 3}
 
@@ -80,3 +81,31 @@ def test_only_failed_days_are_asked_for_again(spark, tmp_path):
     assert {name: os.path.getsize(f"{asked}/{name}") for name in os.listdir(asked) if name.startswith("behavior")} == {
         "behavior-2030-01-01": 4, "behavior-2030-01-02": 1, "behavior-2030-01-03": 1, "behavior-2030-01-04": 1}
     assert spark.read.json(f"{root}/slices").where("endpoint = 'behavior'").count() == 4
+
+
+def test_ranges_are_split_until_they_are_small(spark, tmp_path):
+    """A made-up table with one very full day, empty months and rows outside the first range."""
+    start = dt.date(2030, 1, 1)
+    days = [start + dt.timedelta(days=k) for k in (-5, 0, 0, 1, 3, 3, 3, 3, 3, 3, 3, 9, 10, 11, 12, 13, 60, 400)]
+
+    def send(request):
+        lo, hi = (dt.date.fromisoformat(part[-10:]) for part in request["query_expression"].split(";"))
+        held = [k for k, day in enumerate(days) if lo <= day < hi]
+        if request["kind"] == "count":
+            return 200, json.dumps({"count": len(held)})
+        page = held[(request["page"] - 1) * request["page_size"] :][: request["page_size"]]
+        return 200, json.dumps({"record": [{"id": k, "name": "marks", "tables": {"marks": {"day": str(days[k])}}} for k in page]})
+
+    last, root = start + dt.timedelta(days=100), str(tmp_path / "marks")
+    plan = sorted((r.lo, r.hi, r.rows, r.pages) for r in load_in_ranges(spark, "marks", ["day"], "day", start, last, send, root, page_size=3, wait=0).collect())
+
+    def split(lo, hi):
+        n = sum(lo <= day < hi for day in days)
+        if n > 3 and (hi - lo).days > 1:
+            middle = lo + (hi - lo) // 2
+            middle = dt.date(middle.year, middle.month, middle.day)
+            return split(lo, middle) + split(middle, hi)
+        return [(lo, hi, n, -(-n // 3))] if n else []
+
+    assert plan == split(start, last)
+    assert sorted(r.record_id for r in spark.read.json(f"{root}/slices").collect()) == list(range(1, 17))

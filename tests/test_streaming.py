@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import assert_same_rows
+from rollcall.config import dataset_key, job_dir
 from rollcall.plans import change_gate, reference_sql, streams
 
 
@@ -52,6 +53,9 @@ def test_refresh_on_change_batches(isolated, data_root):
     dst, _ = split_folder(src, "table_versions", ["received_at", "poll_id"], 3, copy=["version_state"])
     df = change_gate.refresh_on_change(isolated, dst, max_files_per_trigger=1)
     assert_same_rows(df, src, reference_sql("refresh_on_change"))
+    root = job_dir(isolated, "streams", change_gate.STATE_VERSION, "refresh_on_change", dataset_key(dst))
+    refreshed = isolated.read.parquet(f"{root}/dependents").groupBy("table_id").count()
+    assert {r.table_id: r["count"] for r in refreshed.collect()} == {r.table_id: r.changes for r in df.collect() if r.changes}
 
 
 def test_refresh_failure_leaves_state_unsaved(isolated, data_root):
@@ -59,8 +63,8 @@ def test_refresh_failure_leaves_state_unsaved(isolated, data_root):
     dst, _ = split_folder(src, "table_versions", ["received_at", "poll_id"], 2, copy=["version_state"])
     calls = []
 
-    def failing(spark, base_dir, table_id, out_root):
-        calls.append(table_id)
+    def failing(spark, base_dir, changes, out_dir):
+        calls.append(changes.count())
         raise RuntimeError("refresh failed")
 
     with pytest.raises(Exception):
@@ -110,8 +114,5 @@ def test_merge_marks_compaction(isolated, data_root):
     land(4)
     df = streams.merge_marks_incremental(isolated, dst, max_files_per_trigger=1, compact_every=2)
     assert_same_rows(df, src, reference_sql("merge_marks_incremental"))
-    from rollcall.config import job_dir
-    from rollcall.plans.tenant_ingest import dataset_key
-
     bases = os.listdir(job_dir(isolated, "streams", streams.STATE_VERSION, "merge_marks", dataset_key(dst), "base"))
     assert any(b.startswith("upto=") for b in bases)

@@ -74,6 +74,19 @@ def test_refresh_failure_leaves_state_unsaved(isolated, data_root):
     assert_same_rows(df, src, reference_sql("refresh_on_change"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_silences_are_reported_once_over_a_restart(isolated, data_root, folder):
+    src = os.path.join(data_root, folder)
+    dst, land = split_folder(src, "table_versions", ["received_at", "poll_id"], 4, copy=["version_state"], first_parts=2)
+    change_gate.stream_silent_tables(isolated, dst, max_files_per_trigger=1).count()
+    land(2)
+    change_gate.stream_silent_tables(isolated, dst, max_files_per_trigger=1).count()
+    land(3)
+    df = change_gate.stream_silent_tables(isolated, dst, max_files_per_trigger=1)
+    assert df.count()
+    assert_same_rows(df, src, reference_sql("stream_silent_tables"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_merge_marks_batches_and_resume(isolated, data_root, folder):
     src = os.path.join(data_root, folder)

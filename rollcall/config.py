@@ -26,11 +26,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, state and checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
-    on the SparkContext). A session with neither gets a fresh folder under the
-    system temporary folder, which suits local runs only.
+    on the SparkContext). A local session with neither gets a fresh folder under
+    the system's temporary folder; on a cluster that is an error, since its
+    machines do not share such a folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         import tempfile
 
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))

@@ -1,4 +1,4 @@
-"""Stage the results of SQL statements with bound values over the raw tables."""
+"""Stage the results of SQL statements with bound values over the raw tables, and sum up staged files."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from string import Formatter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollcall.config import dataset_key, job_dir
+from rollcall.config import dataset_key, job_dir, ship_package
+from rollcall.sinks import arrow_ipc
 from rollcall.sinks.files import count_rows, replace_table
 from rollcall.sources.tables import read_table
 
@@ -57,3 +59,19 @@ def stage_sql_results(spark: SparkSession, base_dir: str, statements: tuple[Stat
         replace_table(result, f"{root}/{statement.name}")
         staged.append((statement.name, result.columns, count_rows(spark.read.parquet(f"{root}/{statement.name}"))))
     return spark.createDataFrame(staged, "name string, columns array<string>, rows bigint")
+
+
+def file_summary(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Type and number of values of every column of Arrow (Feather) files, given by name and path; any program may have written them."""
+    ship_package(spark)
+    arrow_ipc.register(spark)
+    out = spark.createDataFrame([], "file_name string, position int, column_name string, type string, rows bigint, filled bigint")
+    for name, path in files.items():
+        table = spark.read.format(arrow_ipc.FORMAT_NAME).load(path)
+        columns = [
+            F.struct(F.lit(k).alias("position"), F.lit(c).alias("column_name"), F.lit(kind.upper()).alias("type"), F.count(F.col(f"`{c}`")).alias("filled"))
+            for k, (c, kind) in enumerate(table.dtypes, start=1)
+        ]
+        counted = table.agg(F.count("*").alias("rows"), F.array(*columns).alias("columns")).select("rows", F.inline("columns"))
+        out = out.unionByName(counted.withColumn("file_name", F.lit(name)))
+    return out

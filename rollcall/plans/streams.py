@@ -73,7 +73,7 @@ def stream_daily_totals(
         log = spark.read.parquet(f"{root}/marks_log").drop("batch_id")
         pairs = None
         if batch_id != 0:
-            pairs = sm.touched_days(spark.read.parquet(f"{root}/marks_log/batch_id={batch_id}"), spine)
+            pairs = sm.touched_days(spark.read.parquet(f"{root}/marks_log/batch_id={batch_id}"), spine, inputs.schools)
         totals = sm.recompute_totals(spine, log, inputs.codes, inputs.students, inputs.schools, pairs, as_of)
         totals.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{root}/totals/batch_id={batch_id}"

@@ -3,8 +3,12 @@
 Each write task streams its Arrow record batches into one ``.arrow`` file, so
 no data passes through the driver. Only files of tasks that committed are
 listed in the run's ``_manifest.json``, written at job commit; a retried or
-failed task's leftovers are never read. Readers read the manifest, so each
-file becomes one input partition.
+failed task's leftovers are never read.
+
+Files that other programs wrote are read too: a path may be one file, or a
+folder of ``.arrow`` and ``.feather`` files without a manifest, with the schema
+of the first. The footer of a file tells its record batches, which are shared
+out, so several tasks read a large file.
 
 Usage::
 
@@ -31,6 +35,8 @@ from pyspark.sql.types import StructType
 
 FORMAT_NAME = "arrow_ipc"
 MANIFEST = "_manifest.json"
+#: About how much of a file one task reads.
+SPLIT_BYTES = 64 << 20
 
 
 def _fs_and_path(uri: str):
@@ -84,51 +90,84 @@ class _Writer(DataSourceArrowWriter):
             out.write(json.dumps(manifest).encode("utf-8"))
 
 
-class _FilePartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
+class _Batches(InputPartition):
+    def __init__(self, path: str, first: int, end: int):
+        super().__init__((path, first, end))
+        self.path, self.first, self.end = path, first, end
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, path: str, files: list[str]):
-        self.path = path.rstrip("/")
-        self.files = files
+    def __init__(self, files: list[str], schema: StructType):
+        self.files, self.schema = files, schema
 
     def partitions(self):
-        return [_FilePartition(f"{self.path}/{f}") for f in self.files]
+        import pyarrow as pa
+
+        parts = []
+        for path in self.files:
+            fs, p = _fs_and_path(path)
+            with fs.open_input_file(p) as f:
+                n, size = pa.ipc.open_file(f).num_record_batches, f.size()
+            step = max(1, n * SPLIT_BYTES // max(size, 1))
+            parts += [_Batches(path, k, min(n, k + step)) for k in range(0, n, step)]
+        return parts or [_Batches("", 0, 0)]
 
     def read(self, partition):
         import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
+        if not partition.path:
+            return
+        kinds = to_arrow_schema(self.schema)
         fs, p = _fs_and_path(partition.path)
         with fs.open_input_file(p) as f:
             reader = pa.ipc.open_file(f)
-            for i in range(reader.num_record_batches):
-                yield reader.get_batch(i)
+            for i in range(partition.first, partition.end):
+                batch = reader.get_batch(i)
+                columns = [batch[k.name].cast(k.type, safe=False) for k in kinds]
+                yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
 
-def _read_manifest(path: str) -> dict:
-    fs, base = _fs_and_path(path.rstrip("/"))
-    with fs.open_input_stream(f"{base}/{MANIFEST}") as f:
-        return json.loads(f.read().decode("utf-8"))
+def _files_and_schema(path: str) -> tuple[list[str], StructType]:
+    """The files of a manifest, or those found at ``path``."""
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    path = path.rstrip("/")
+    fs, base = _fs_and_path(path)
+    if fs.get_file_info(base).type == pafs.FileType.File:
+        files = [path]
+    elif fs.get_file_info(f"{base}/{MANIFEST}").type == pafs.FileType.File:
+        with fs.open_input_stream(f"{base}/{MANIFEST}") as f:
+            manifest = json.loads(f.read().decode("utf-8"))
+        return [f"{path}/{name}" for name in manifest["files"]], StructType.fromJson(json.loads(manifest["schema"]))
+    else:
+        names = sorted(x.base_name for x in fs.get_file_info(pafs.FileSelector(base)))
+        files = [f"{path}/{name}" for name in names if name.endswith((".arrow", ".feather"))]
+    if not files:
+        raise FileNotFoundError(f"no Arrow files at {path}")
+    with fs.open_input_file(_fs_and_path(files[0])[1]) as f:
+        found = pa.ipc.open_file(f).schema
+    plain = pa.schema([pa.field(x.name, x.type.value_type if pa.types.is_dictionary(x.type) else x.type) for x in found])
+    return files, from_arrow_schema(plain, prefer_timestamp_ntz=True)
 
 
 class ArrowIpcDataSource(DataSource):
-    """Spark data source ``arrow_ipc``: one Arrow IPC file per write task, listed by a commit manifest."""
+    """Spark data source ``arrow_ipc``: writes one file per task and a commit manifest, reads any Arrow IPC files."""
 
     @classmethod
     def name(cls):
         return FORMAT_NAME
 
     def schema(self):
-        return StructType.fromJson(json.loads(_read_manifest(self.options["path"])["schema"]))
+        return _files_and_schema(self.options["path"])[1]
 
     def writer(self, schema, overwrite):
         return _Writer(self.options["path"], schema)
 
     def reader(self, schema):
-        return _Reader(self.options["path"], _read_manifest(self.options["path"])["files"])
+        return _Reader(_files_and_schema(self.options["path"])[0], schema)
 
 
 def register(spark: SparkSession) -> None:

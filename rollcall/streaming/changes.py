@@ -76,8 +76,7 @@ def detect_changes(polls: DataFrame, saved_state: DataFrame) -> DataFrame:
     p = polls.where(F.col("last_modified_time").isNotNull()).select(
         "table_id", "poll_id", "polled_at", "received_at", stamp_text(F.col("last_modified_time")).alias("stamp")
     )
-    s = F.broadcast(saved_state.select("table_id", "saved_stamp"))
-    p = p.join(s, "table_id", "left")
+    p = p.join(saved_state.select("table_id", "saved_stamp"), "table_id", "left")
     return p.groupBy("table_id").applyInPandasWithState(
         _apply_polls, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -70,10 +70,15 @@ def compact_upserts(spark: SparkSession, root: str, schema: str, every: int) ->
     spark.createDataFrame([(stats["last"],)], "upto long").coalesce(1).write.mode("append").json(f"{root}/complete_bases")
 
 
-def touched_days(batch_marks: DataFrame, spine: DataFrame) -> DataFrame:
-    """(date, schoolid) of spine rows whose student-day received a mark in this batch."""
+def touched_days(batch_marks: DataFrame, spine: DataFrame, schools: DataFrame) -> DataFrame:
+    """(date, schoolid) of all rows behind the totals that this batch's marks change.
+
+    Totals are kept by abbreviation, so a mark touches every school that shares it.
+    """
     keys = batch_marks.select("studentid", "date").distinct()
-    return spine.join(keys, ["studentid", "date"], "left_semi").select("date", "schoolid").distinct()
+    names = schools.select("schoolid", "school_abbrev").distinct()
+    touched = spine.join(keys, ["studentid", "date"], "left_semi").join(names, "schoolid").select("date", "school_abbrev").distinct()
+    return touched.join(names, "school_abbrev").select("date", "schoolid").distinct()
 
 
 def daily_school_totals(fact: DataFrame) -> DataFrame:
@@ -94,8 +99,8 @@ def recompute_totals(
     """Daily school totals over ``pairs`` of (date, schoolid), or over everything when ``pairs`` is None."""
     from rollcall.operators.attendance import attend_student
 
-    s = spine if pairs is None else spine.join(F.broadcast(pairs), ["date", "schoolid"], "left_semi")
-    m = marks_log if pairs is None else marks_log.join(F.broadcast(pairs.select("date").distinct()), "date", "left_semi")
+    s = spine if pairs is None else spine.join(pairs, ["date", "schoolid"], "left_semi")
+    m = marks_log if pairs is None else marks_log.join(pairs.select("date").distinct(), "date", "left_semi")
     return daily_school_totals(attend_student(s, m, codes, students, schools, as_of))
 
 

@@ -199,6 +199,8 @@ def near_copy_groups(
 
     blocks = groups.groupBy("grp").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = groups.join(blocks, "grp").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+    # Written, so that Spark knows its size and shuffles the texts only if it is too large to send to them.
+    members = stored(members, "members")
     texts = text_table(docs).join(members.withColumnRenamed("node", "doc_id"), "doc_id")
     packed = texts.select(F.col("doc_id").alias("node"), "grp", "blocks", "block", "text").mapInArrow(
         _packed_sets(words), "node long, grp long, blocks int, block int, shingles binary"

@@ -3,9 +3,10 @@
 Each language has a suffix automaton of a sample of its texts. A text is parsed
 greedily into the longest phrases that the automaton knows; text of the same
 language falls into fewer, longer phrases. The language that needs the fewest
-phrases per character wins.
+phrases per character wins. Letters are read as their UTF-8 bytes, so scripts
+of any size fit one small alphabet and every letter keeps its identity.
 
-Labelled samples are small and bounded. Every whole text is parsed where it is
+Labelled samples are small and bounded: passages from anywhere in the texts. Every whole text is parsed where it is
 scanned: its characters are laid out in lanes that step through the automaton
 side by side.
 """
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from rollcall.config import ship_package
 from rollcall.llm.common import documents, in_pieces, in_training_fold, lanes
 
-#: Labelled documents for each language, and the characters that each of them and all of them give.
-SAMPLE_DOCS, SAMPLE_CHARS, LANGUAGE_CHARS = 200, 400, 24_000
+#: Labelled documents for each language, and the length of the passage that each of them gives.
+SAMPLE_DOCS, SAMPLE_CHARS = 120, 200
 UNDETERMINED = "und"
 _LANE = 256
 
@@ -48,6 +49,13 @@ def _plain(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(kept)])[starts], points[kept]
 
 
+def _as_bytes(starts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts as UTF-8 bytes, with the offset of each."""
+    sizes = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+    text = points.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return np.concatenate([[0], np.cumsum(sizes)])[starts], np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+
+
 def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
     """Transition table of the automaton of all substrings; 0 is the start and also means that there is no transition."""
     moves, link, length, last = [{}], [-1], [0], 0
@@ -82,10 +90,10 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
 
 @lru_cache(1)
 def _automata(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Letter numbers by code point, and each language's automaton. The last number is any unknown letter."""
-    plain = [_plain([x])[1] for x in samples]
-    known = np.unique(np.concatenate(plain))[:254]
-    number = np.full(0x110000, len(known), np.uint8)
+    """Number of each byte, and each language's automaton. The last number stands for bytes that no sample has."""
+    plain = [_as_bytes(*_plain([x]))[1] for x in samples]
+    known = np.unique(np.concatenate(plain))
+    number = np.full(256, len(known), np.uint8)
     number[known] = np.arange(len(known))
     return number, [suffix_automaton(number[x], len(known) + 1) for x in plain]
 
@@ -93,11 +101,13 @@ def _automata(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
 def phrase_counts(texts: list[str], samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of each text for each language, and the number of letters of each text."""
     number, tables = _automata(samples)
-    starts, points = _plain(texts)
+    begins, points = _plain(texts)
+    letters = np.diff(np.concatenate([[0], np.cumsum(points != 32)])[begins])
+    starts, symbols = _as_bytes(begins, points)
     place, full, n = lanes(starts, _LANE)
     owner = np.repeat(np.arange(len(texts)), -(-np.diff(starts) // _LANE))
     grid = np.zeros(n * _LANE, np.uint8)
-    grid[place] = number[points]
+    grid[place] = number[symbols]
     steps, held = grid.reshape(n, _LANE).T.astype(np.int64), np.ascontiguousarray(full.T)
     out = np.zeros((len(tables), len(texts)))
     for found, table in zip(out, tables, strict=True):
@@ -109,24 +119,23 @@ def phrase_counts(texts: list[str], samples: tuple[str, ...]) -> tuple[np.ndarra
             phrases += ended & here
             state[ended] = start[letter[ended]]
         found += np.bincount(owner, phrases, minlength=len(texts))
-    letters = np.concatenate([[0], np.cumsum(points != 32)])[starts]
-    return out.T, np.diff(letters)
+    return out.T, letters
 
 
 def labelled_samples(docs: DataFrame, per_language: int = SAMPLE_DOCS) -> dict[str, str]:
-    """A bounded text of each language, from labelled documents of the training fold in the order of a hash."""
+    """A bounded text of each language: one passage from each of some labelled documents of the training fold in the order of a hash."""
     known = docs.where("lang is not null and doc_id is not null and text is not null").where(in_training_fold(F.col("doc_id")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ids = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id", "lang", "rank")
+    # The passage starts anywhere in its text, at a place that depends on the id alone.
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    piece = F.col("text").substr((F.pmod(F.xxhash64("doc_id", F.lit("place")), spare + 1) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
     # At most ``per_language`` short rows for each language.
-    piece = F.substring("text", 1, SAMPLE_CHARS).alias("text")
     rows = known.select("doc_id", "lang", piece).join(F.broadcast(ids), ["doc_id", "lang"]).orderBy("lang", "rank", "text").collect()
-    out: dict[str, str] = {}
+    out: dict[str, list[str]] = {}
     for row in rows:
-        before = out.get(row["lang"], "")
-        if len(before) < LANGUAGE_CHARS:
-            out[row["lang"]] = f"{before} {row['text']}"
-    return out
+        out.setdefault(row["lang"], []).append(row["text"])
+    return {lang: " ".join(texts) for lang, texts in out.items()}
 
 
 def identify_language(texts: DataFrame, samples: dict[str, str]) -> DataFrame:

@@ -228,6 +228,33 @@ def test_language_needs_fewest_phrases(spark):
     assert {r["lang_pred"] for r in language.identify_language(texts, {}).collect()} == {"und"}
 
 
+def test_languages_of_one_large_script_are_told_apart(spark):
+    """Two made-up languages use the same 2,000 letters in other orders; passages start anywhere in the labelled texts."""
+    rng = np.random.default_rng(7)
+    letters = np.array([chr(0x4E00 + k) for k in range(2000)])
+    vocabulary = {lang: ["".join(rng.choice(letters, 3)) for _ in range(700)] for lang in ("one", "two")}
+    texts = [(k, " ".join(rng.choice(vocabulary[lang], 150)), lang) for k in range(240) for lang in [("one", "two")[k % 2]]]
+    docs = spark.createDataFrame([*texts, (999, "", "one"), (998, None, "two"), (None, "x", "two")], "doc_id long, text string, lang string")
+    samples = language.labelled_samples(docs)
+    assert set(samples) == {"one", "two"} and all(len(x) <= language.SAMPLE_DOCS * (language.SAMPLE_CHARS + 1) for x in samples.values())
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(docs, samples).collect()}
+    assert all(got[k] == lang for k, _, lang in texts)
+
+
+def test_phrases_are_counted_as_by_plain_search():
+    samples = ("abra cadabra ébène", "lorem ipsum dolor")
+    for text in ("cadabra", "ébène dolor", "zzz abra", "a"):
+        for found, sample in zip(language.phrase_counts([text], samples)[0][0], samples, strict=True):
+            inside, phrase, ended = sample.encode(), b"", 0
+            for k in range(len(text.encode())):
+                letter = text.encode()[k : k + 1]
+                if phrase + letter in inside:
+                    phrase += letter
+                else:
+                    ended, phrase = ended + 1, letter if letter in inside else b""
+            assert found == ended
+
+
 def test_suffix_automaton_knows_exactly_the_substrings():
     text = np.array([0, 1, 0, 0, 1, 2, 0, 1, 0])
     table = language.suffix_automaton(text, 3)
@@ -263,6 +290,23 @@ def test_strict_patterns_match_plain_regular_expressions(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_trees_find_numbers_that_the_strict_patterns_miss(spark):
+    """All numbers and addresses are made up for the test."""
+    rng = np.random.default_rng(3)
+
+    def number():
+        return "".join(map(str, rng.integers(1, 10, 10)))
+
+    learnt = [(k, f"{' '.join(words(k, 12))} +1 ({n[:3]}) {n[3:6]}-{n[6:]} and version {k % 7}.{k % 10}.{k % 13} of 2023-0{k % 9 + 1}-1{k % 10} x{k}@mail.example.com") for k in range(600) for n in [number()]]
+    phones = [(1000 + k, f"call {n[:3]}-{n[3:6]}-{n[6:]} now") for k in range(60) for n in [number()]]
+    others = [(2000 + k, f"see version {k % 9}.{k}.{k % 4} of 2021-0{k % 9 + 1}-2{k % 10}, price {k}.{k % 10}5") for k in range(60)]
+    found = {r["doc_id"]: r for r in personal_data.personal_data(frame(spark, [*learnt, *phones, *others, (3000, None), (3001, "")])).collect()}
+    assert sum([x["value"] for x in found[k]["added"]] == [text[5:17]] for k, text in phones) >= 54
+    assert not any(found[k]["added"] for k, _ in others)
+    assert all(len(found[k]["base"]) == 2 and not found[k]["added"] for k, _ in learnt)
+    assert found[3000]["added"] == found[3001]["added"] == []
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"), ("a/b/d.py", "# Licensed under the Apache License, Version 2.0"),
              ("e/f.py", None), ("COPYING", "GNU General Public License, version 3"), (None, "MIT License"), ("a/b/c.py", "x = 1")]

@@ -111,6 +111,13 @@ def assessment_scores_by_school(spark: SparkSession, base_dir: str) -> DataFrame
     return ar.scores_by_school(assessment_results(spark, base_dir))
 
 
+def class_assessment_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each class's students grew per subject from the fall to the winter assessment."""
+    unpacked = Unpacked(spark, base_dir)
+    results, classes = (ar.table_rows(unpacked.kept_rows([t]), t) for t in ("AssessmentResults", "ClassAssignments"))
+    return ar.class_growth(results, classes, "Fall_2023_2024", "Winter_2023_2024")
+
+
 # The assessment window joined with attendance.
 ATTENDANCE_TERM = "Fall_2023_2024"
 

@@ -203,3 +203,36 @@ def scores_by_school(results: DataFrame) -> DataFrame:
             F.max("score").alias("max_score"),
         )
     )
+
+
+#: A change of a mean score up to this size is rounding, not growth.
+LEAST_GROWTH = 0.000001
+
+
+def class_growth(results: DataFrame, classes: DataFrame, before: str, after: str) -> DataFrame:
+    """Growth of each class's students from term ``before`` to term ``after``, per subject.
+
+    A student's growth is the difference of their mean scores; those without a
+    score in both terms are left out. Classes are those of term ``after``, and
+    a student listed repeatedly counts once in a class.
+    """
+    student = F.trim("StudentID").alias("student")
+    means = [F.avg(F.when(F.col("term_slug") == term, F.col("score"))).alias(name) for term, name in ((before, "first"), (after, "last"))]
+    growth = (
+        scores(results)
+        .where(F.col("term_slug").isin(before, after))
+        .groupBy(student, "Subject")
+        .agg(*means)
+        .where("student <> '' and first is not null and last is not null")
+        .select("student", "Subject", (F.col("last") - F.col("first")).alias("growth"))
+    )
+    members = classes.where(F.col("term_slug") == after).select("SchoolName", "ClassName", student).distinct()
+    return (
+        members.join(growth, "student")
+        .groupBy("SchoolName", "ClassName", "Subject")
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            F.avg("growth").alias("mean_growth"),
+            F.count_if(F.col("growth") > LEAST_GROWTH).alias("grew"),
+        )
+    )

@@ -300,11 +300,12 @@ def test_trees_find_numbers_that_the_strict_patterns_miss(spark):
     learnt = [(k, f"{' '.join(words(k, 12))} +1 ({n[:3]}) {n[3:6]}-{n[6:]} and version {k % 7}.{k % 10}.{k % 13} of 2023-0{k % 9 + 1}-1{k % 10} x{k}@mail.example.com") for k in range(600) for n in [number()]]
     phones = [(1000 + k, f"call {n[:3]}-{n[3:6]}-{n[6:]} now") for k in range(60) for n in [number()]]
     others = [(2000 + k, f"see version {k % 9}.{k}.{k % 4} of 2021-0{k % 9 + 1}-2{k % 10}, price {k}.{k % 10}5") for k in range(60)]
-    found = {r["doc_id"]: r for r in personal_data.personal_data(frame(spark, [*learnt, *phones, *others, (3000, None), (3001, "")])).collect()}
+    found = {r["doc_id"]: r for r in personal_data.personal_data(frame(spark, [*learnt, *phones, *others, (3000, None), (3001, ""), (3002, "call ab555-123-4567 or 555-123-4567cd"), (3003, "1 " * 60_000)])).collect()}
     assert sum([x["value"] for x in found[k]["added"]] == [text[5:17]] for k, text in phones) >= 54
     assert not any(found[k]["added"] for k, _ in others)
     assert all(len(found[k]["base"]) == 2 and not found[k]["added"] for k, _ in learnt)
-    assert found[3000]["added"] == found[3001]["added"] == []
+    assert found[3000]["added"] == found[3001]["added"] == found[3002]["added"] == []
+    assert len(found) == 724
 
 
 def test_licences_are_stated_or_inherited(spark):

@@ -1,10 +1,10 @@
 """Licence of every file of a source tree, in DataFrame operations only.
 
 An SPDX identifier is read as it stands. Else the whole text is compared with
-full licence texts, their titles and standard headers, by the share of their
-runs of three words that it holds, weighed by how few licences have each run.
-Where it holds none of them, single lines that speak of a licence are compared
-with short notices by the cosine of their TF-IDF vectors.
+full licence texts, their openings and titles, and standard headers, by the
+cosine of sparse TF-IDF vectors over runs of three words. Where it is near none
+of them, single lines that speak of a licence are compared with short notices,
+by the cosine of their words.
 
 A file that states a licence has that one. Any other file
 inherits from the nearest directory above it that holds a licence file, by a
@@ -33,8 +33,10 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial",
 }
 SIMILARITY = 0.5
-#: Least share of a licence text, title or header that a file must hold.
-HELD = 0.6
+#: Least cosine of a file and a licence text, opening, title or header.
+NEAR_TEXT = 0.6
+#: Lines of a licence text that often stand alone at the top of a file.
+OPENING_LINES = 12
 #: Full texts, named by SPDX identifier.
 TEXTS = Path(__file__).resolve().parent / "license_texts"
 _TITLES = {
@@ -80,8 +82,9 @@ def _terms(text: Column) -> Column:
 
 
 def license_forms() -> list[tuple[str, str]]:
-    """Licence and wording of every full text, title and standard header."""
+    """Licence and wording of every full text, opening, title and standard header."""
     out = [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    out += [(license, "\n".join(lines[:OPENING_LINES])) for license, text in out for lines in [text.split("\n")] if len(lines) > 10 * OPENING_LINES]
     out += [*_TITLES.items(), *_HEADERS.items()]
     for license, (name, version) in _GNU.items():
         out += [(license, _GNU_HEADER.format(grant=grant.format(name=name, version=version), name=name)) for grant in _GNU_GRANTS]
@@ -107,23 +110,29 @@ def spdx_identifiers(files: DataFrame) -> DataFrame:
 
 
 def match_texts(files: DataFrame) -> DataFrame:
-    """``path, license, similarity`` of files that hold a licence text, title or header.
+    """``path, license, similarity`` of files that are near a licence text, its opening, its title or a standard header.
 
-    Of several, that one counts of which most is held and least is missing.
+    The similarity is the cosine of sparse TF-IDF vectors over runs of three
+    terms. Runs that no licence has carry no weight, so the program below a
+    header doesn't count against it.
     """
     forms = [(k, license, text) for k, (license, text) in enumerate(license_forms())]
     known = files.sparkSession.createDataFrame(forms, "form int, license string, text string")
     runs = known.select("form", "license", F.explode(_runs(F.col("text"))).alias("run"))
-    weights = runs.groupBy("run").agg(F.log((F.lit(len(forms)) + 1) / F.count("*")).alias("weight"))
+    weights = runs.groupBy("run").agg((F.log((F.lit(len(forms)) + 1) / F.count("*")) ** 2).alias("square"))
     runs = runs.join(weights, "run")
-    sizes = runs.groupBy("form").agg(F.sum("weight").alias("size"))
+    sizes = runs.groupBy("form").agg(F.sum("square").alias("size"))
+    # A file's own length is summed up like its products with the forms, under a null form.
+    every = F.array(F.struct(F.lit(None).cast("string").alias("license"), F.lit(None).cast("double").alias("size"), F.lit(None).cast("int").alias("form")))
+    vectors = runs.join(sizes, "form").groupBy("run", "square").agg(F.concat(every, F.collect_list(F.struct("license", "size", "form"))).alias("forms"))
     seen = files.where(F.col("text").rlike(_NOTICE)).select("path", F.explode(_runs(F.col("text"))).alias("run")).distinct()
     # The forms are a short list of constants.
-    held = seen.join(F.broadcast(runs), "run").groupBy("path", "form", "license").agg(F.sum("weight").alias("held"))
-    share = F.round(F.col("held") / F.col("size"), 9)
-    near = held.join(F.broadcast(sizes), "form").where(share >= HELD)
-    best = F.min(F.struct(F.round(F.col("size") - 2 * F.col("held"), 6).alias("lacks"), "license", share.alias("similarity"))).alias("best")
-    return near.groupBy("path").agg(best).select("path", "best.license", "best.similarity")
+    products = seen.join(F.broadcast(vectors), "run").select("path", "square", F.inline("forms")).groupBy("path", "form", "license", "size").agg(F.sum("square").alias("dot"))
+    # At most one entry for each form.
+    whole = products.groupBy("path").agg(F.max(F.when(F.col("form").isNull(), F.col("dot"))).alias("length"), F.collect_list(F.when(F.col("form").isNotNull(), F.struct("license", "size", "dot"))).alias("near"))
+    cosines = whole.select("path", "length", F.inline("near")).select("path", "license", F.round(F.col("dot") / F.sqrt(F.col("length") * F.col("size")), 9).alias("similarity"))
+    best = F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best")
+    return cosines.where(F.col("similarity") >= NEAR_TEXT).groupBy("path").agg(best).select("path", "best.license", (-F.col("best.far")).alias("similarity"))
 
 
 def _notices(files: DataFrame) -> DataFrame:

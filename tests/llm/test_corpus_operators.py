@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import collections
 import re
 
 import numpy as np
@@ -345,6 +346,28 @@ int main() {{ return 0; }}
     assert found == {path: license for path, (license, _) in texts.items()} | {"ISC/below/x.js": "ISC"}
 
 
+def test_similarity_to_licence_texts_is_the_cosine_of_plain_vectors(spark):
+    """A made-up file that holds half of one licence and a line of another, and program text that no licence has."""
+    def runs(text):
+        terms = re.findall(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:[.][0-9]+)*", text.lower())
+        return set(zip(terms, terms[1:], terms[2:], strict=False))
+
+    forms = [(license, runs(text)) for license, text in licenses.license_forms()]
+    squares = {run: np.log((len(forms) + 1) / n) ** 2 for run, n in collections.Counter(x for _, form in forms for x in form).items()}
+
+    def size(some):
+        return sum(squares[x] for x in some)
+
+    full = (licenses.TEXTS / "MIT.txt").read_text()
+    text = full[: len(full) * 2 // 3] + "\nGNU General Public License Version 2\nlet x be the sum of all other values"
+    held = runs(text) & set(squares)
+    want = max((size(held & form) / np.sqrt(size(held) * size(form)), license) for license, form in forms)
+    files = spark.createDataFrame([("a", text), ("a", text), ("b", ""), ("c", None), ("d", "license")], "path string, text string")
+    found = licenses.match_texts(files).collect()
+    assert [(r["path"], r["license"]) for r in found] == [("a", want[1])]
+    assert abs(found[0]["similarity"] - want[0]) < 1e-6
+
+
 def test_unmarked_turns_take_their_role_from_their_neighbours(spark):
     """The chats are made up for the test."""
     chats = [(k, f"User: question {k}?\n\nAssistant: first line\nsecond line\n\n{'User: ' * (k % 2)}more", ["+user", "+assistant", "assistant", "+user"]) for k in range(40)]

@@ -1,8 +1,8 @@
 """Corpus operators on small made-up rows, against brute force, round trips or held-out labels."""
 
+import collections
 import hashlib
 import os
-import collections
 import re
 
 import numpy as np

@@ -22,7 +22,7 @@ from rollcall.streaming import marks as sm
 from rollcall.streaming import tenant as st
 from rollcall.streaming.runner import run_available
 
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 # Landed files per micro-batch: bounds what one batch, and one key within it, holds.
 FILES_PER_TRIGGER = 64
 # Landed upsert batches after which the mark table is folded into a new base.
@@ -59,7 +59,10 @@ def merge_marks_incremental(
 def stream_daily_totals(
     spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Daily school totals kept current as marks land: each batch recomputes only the rows it touches."""
+    """Daily school totals kept current as marks land: each batch recomputes only the rows it touches.
+
+    The log of marks is partitioned by date, and a batch reads the dates it touches.
+    """
     from rollcall.plans.dashboard import load_inputs
 
     root = _root(spark, base_dir, "daily_totals")
@@ -69,12 +72,14 @@ def stream_daily_totals(
     marks = ex.extract_attendance(read_table_stream(spark, base_dir, "attendance_marks", max_files_per_trigger), y)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/marks_log/batch_id={batch_id}")
-        log = spark.read.parquet(f"{root}/marks_log").drop("batch_id")
+        sm.log_marks(batch, batch_id, f"{root}/marks_log")
+        log = sm.read_marks_log(spark, f"{root}/marks_log", marks.schema)
         pairs = None
         if batch_id != 0:
-            pairs = sm.touched_days(spark.read.parquet(f"{root}/marks_log/batch_id={batch_id}"), spine, inputs.schools)
-        totals = sm.recompute_totals(spine, log, inputs.codes, inputs.students, inputs.schools, pairs, as_of)
+            fresh = log.where(F.col("batch_id") == batch_id)
+            pairs = sm.touched_days(fresh, spine, inputs.schools)
+            log = sm.of_touched_dates(log, fresh)
+        totals = sm.recompute_totals(spine, log.drop("batch_id"), inputs.codes, inputs.students, inputs.schools, pairs, as_of)
         totals.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{root}/totals/batch_id={batch_id}"
         )

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.schemas import MARK_COLUMNS
 
@@ -70,6 +71,27 @@ def compact_upserts(spark: SparkSession, root: str, schema: str, every: int) ->
     spark.createDataFrame([(stats["last"],)], "upto long").coalesce(1).write.mode("append").json(f"{root}/complete_bases")
 
 
+def log_marks(marks: DataFrame, batch_id: int, target: str) -> None:
+    """Land one micro-batch in the log, a folder for each date in the batch's own folder; a replay rewrites it.
+
+    Marks without a date count for no day and are left out.
+    """
+    dated = marks.where("date is not null")
+    # Small dates share a task; Spark splits one that is larger than its advised partition size.
+    dated.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(f"{target}/batch_id={batch_id}")
+
+
+def read_marks_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All logged marks with their ``batch_id``; both it and ``date`` are folders, so filters on them skip files."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
+def of_touched_dates(log: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The logged marks of the dates that ``fresh`` has marks for; only their files are read."""
+    dates = [r["date"] for r in fresh.select("date").distinct().collect()]  # at most the days of one school year
+    return log.where(F.col("date").isin(dates))
+
+
 def touched_days(batch_marks: DataFrame, spine: DataFrame, schools: DataFrame) -> DataFrame:
     """(date, schoolid) of all rows behind the totals that this batch's marks change.
 

@@ -71,6 +71,31 @@ def test_unpack_matches_standard_library(spark, data_root, folder):
     assert got == want
 
 
+TABLES = {
+    "AssessmentResults": assessments.assessment_results,
+    "StudentsBySchool": assessments.students_by_school,
+    "ProgramAssignments": assessments.program_assignments,
+    "ClassAssignments": assessments.class_assignments,
+    "AccommodationAssignment": assessments.accommodation_assignments,
+}
+
+
+@pytest.mark.parametrize("table", TABLES)
+def test_each_table_matches_standard_library(spark, data_root, table):
+    base = os.path.join(data_root, "odd")
+    good, kept = brute_force(base)
+    found = TABLES[table](spark, base)
+    want = Counter()
+    for archive in (good[k] for k in kept):
+        header, data = archive["tables"].get(table) or ([], [])
+        slug = archive["term"].replace(" ", "_").replace("-", "_")
+        for row in data:
+            fields = dict(zip(header, row))
+            want[(slug, archive["account"], *(fields.get(c) for c in found.columns[2:]))] += 1
+    assert want
+    assert Counter(map(tuple, found.collect())) == want
+
+
 def test_quoted_fields_and_header_only(spark, tmp_path):
     # Made-up export for the test: quoted comma, doubled quote and a line break inside one field.
     buf = io.BytesIO()

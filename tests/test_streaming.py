@@ -30,6 +30,18 @@ def split_folder(src_dir, table, order, parts, copy=(), first_parts=None):
     return dst, land
 
 
+def stored_as_folder(src_dir, table, parts, copy=()):
+    """A fresh folder holding ``table`` as a folder of ``parts`` files, and the ``copy`` tables as files."""
+    dst = tempfile.mkdtemp(prefix="rollcall-stream-")
+    for name in copy:
+        shutil.copy(os.path.join(src_dir, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+    t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    os.mkdir(os.path.join(dst, f"{table}.parquet"))
+    for i in range(parts):
+        pq.write_table(t.take(list(range(i, t.num_rows, parts))), os.path.join(dst, f"{table}.parquet", f"part-{i}.parquet"))
+    return dst
+
+
 @pytest.fixture
 def isolated(spark):
     """Jobs keep state per data folder, and every test lands its data in a fresh folder."""
@@ -129,3 +141,9 @@ def test_merge_marks_compaction(isolated, data_root):
     assert_same_rows(df, src, reference_sql("merge_marks_incremental"))
     bases = os.listdir(job_dir(isolated, "streams", streams.STATE_VERSION, "merge_marks", dataset_key(dst), "base"))
     assert any(b.startswith("upto=") for b in bases)
+
+
+def test_merge_marks_of_a_table_stored_as_a_folder(isolated, data_root):
+    src = os.path.join(data_root, "odd")
+    dst = stored_as_folder(src, "attendance_marks", 3)
+    assert_same_rows(streams.merge_marks_incremental(isolated, dst), src, reference_sql("merge_marks_incremental"))

@@ -147,3 +147,10 @@ def test_merge_marks_of_a_table_stored_as_a_folder(isolated, data_root):
     src = os.path.join(data_root, "odd")
     dst = stored_as_folder(src, "attendance_marks", 3)
     assert_same_rows(streams.merge_marks_incremental(isolated, dst), src, reference_sql("merge_marks_incremental"))
+
+
+@pytest.mark.parametrize("job", [change_gate.refresh_on_change, change_gate.stream_changes, change_gate.stream_silent_tables])
+def test_polls_stored_as_a_folder(isolated, data_root, job):
+    src = os.path.join(data_root, "odd")
+    dst = stored_as_folder(src, "table_versions", 3, copy=["version_state"])
+    assert_same_rows(job(isolated, dst), src, reference_sql(job.__name__))

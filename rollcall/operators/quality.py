@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.extracts import DAILY_MODE
-from rollcall.operators.joins import broadcast_fixed
+from rollcall.operators.joins import broadcast_fixed, spread, tasks_for
 
 
 def daily_marks(marks: DataFrame, min_yearid: int) -> DataFrame:
@@ -67,7 +67,9 @@ def membership_anomalies(membership: DataFrame, students: DataFrame, schools: Da
 
     One pass counts the per-row checks; repeats and double enrolment need one
     aggregation each, and the three results are stacked. Every check is present, 0 when nothing is found.
+    Only days of students who share their number can be double enrolments, so no others are grouped for these.
     """
+    membership = spread(membership, tasks_for(membership), "studentid")
     school_ids = broadcast_fixed(schools.select(F.col("schoolid").alias("l_schoolid")).distinct())
     ids = students.select(F.col("id").alias("s_id"), F.col("student_number").alias("s_number"))
     m = membership.join(school_ids, membership["schoolid"] == school_ids["l_schoolid"], "left")
@@ -90,8 +92,9 @@ def membership_anomalies(membership: DataFrame, students: DataFrame, schools: Da
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("row_count"))
         .select(F.lit("repeated_row").alias("check"), "row_count")
     )
+    shared = ids.groupBy("s_number").agg(F.countDistinct("s_id").alias("_ids")).where(F.col("_ids") >= 2)
     pairs = (
-        m.where(F.col("s_number").isNotNull())
+        membership.join(ids.join(shared, "s_number", "left_semi"), F.col("studentid") == F.col("s_id"))
         .groupBy("s_number", "calendardate")
         .agg(F.countDistinct("studentid").alias("_records"))
         .agg(F.count(F.when(F.col("_records") >= 2, 1)).cast("long").alias("row_count"))

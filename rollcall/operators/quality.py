@@ -47,7 +47,8 @@ def classify_marks(marks: DataFrame, codes: DataFrame, membership: DataFrame, mi
     )
     days = membership.select(
         F.col("studentid").alias("m_studentid"), F.col("schoolid").alias("m_schoolid"), F.col("calendardate").alias("m_date")
-    ).distinct()
+    )
+    days = spread(days, tasks_for(membership), "m_studentid", "m_schoolid", "m_date").distinct()
     d = d.join(
         days,
         (d["studentid"] == days["m_studentid"]) & (d["schoolid"] == days["m_schoolid"]) & (d["att_date"] == days["m_date"]),

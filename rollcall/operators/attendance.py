@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import calendar as cal
 from rollcall.functions.codes import DEFAULT_POLICY, CodePolicy, absent_of, enrolled_of, present_of, repair_code
 from rollcall.functions.rates import PRESENT_THRESHOLDS, ada, ratio, threshold_flag
-from rollcall.operators.joins import broadcast_fixed
+from rollcall.operators.joins import broadcast_fixed, spread
 from rollcall.operators.ranking import dense_rank
 
 FACT_COLUMNS = (
@@ -76,6 +76,7 @@ def attend_student(
     as_of: dt.date,
     policy: CodePolicy = DEFAULT_POLICY,
     keep: tuple[str, ...] = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """The 13-column student-day fact from the staged extracts.
 
@@ -84,14 +85,15 @@ def attend_student(
     ``school_name`` and ``school_abbrev``. Membership days after ``as_of`` are
     dropped. Every mark matching a spine row on ``(studentid, date)`` gives its own
     row, so a double-marked day is counted twice, as the SIS has it. Null keys
-    never match. ``keep`` names columns of ``attendance`` to carry along.
+    never match. ``keep`` names columns of ``attendance`` to carry along. With
+    ``tasks``, the days are dealt over so many tasks, each student's to one of them.
     """
     spine = membership.where(F.col("date") <= F.lit(as_of)).select("studentid", "schoolid", "date", "grade_level")
     # The school join is a broadcast map-side filter: rows of unlisted schools
     # are dropped before the spine is shuffled for the mark join.
     spine = spine.join(broadcast_fixed(schools.select("schoolid", "school_name", "school_abbrev")), "schoolid", "inner")
     marks = coded_marks(attendance, codes, policy, keep)
-    fact = spine.join(marks, ["studentid", "date"], "left")
+    fact = spread(spread(spine, tasks, "studentid", "date").join(marks, ["studentid", "date"], "left"), tasks, "studentid")
 
     stu = students.select(F.col("id").alias("studentid"), "student_number", "lastfirst", "home_room")
     fact = fact.join(stu, "studentid", "left")

@@ -46,9 +46,9 @@ def load_inputs(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
     )
 
 
-def fact_of(inputs: DashboardInputs, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def fact_of(inputs: DashboardInputs, as_of: dt.date = DEFAULT_AS_OF, tasks: int = 1) -> DataFrame:
     return att.attend_student(
-        inputs.membership, inputs.attendance, inputs.codes, inputs.students, inputs.schools, as_of
+        inputs.membership, inputs.attendance, inputs.codes, inputs.students, inputs.schools, as_of, tasks=tasks
     )
 
 
@@ -342,8 +342,10 @@ def chronic_absence_by_school(spark: SparkSession, base_dir: str, as_of: dt.date
 def absence_streaks(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Runs of three or more consecutive absent school days per student record."""
     from rollcall.operators import reports
+    from rollcall.operators.joins import tasks_for
 
-    return reports.absence_streaks(attend_student(spark, base_dir, as_of))
+    inputs = load_inputs(spark, base_dir, as_of)
+    return reports.absence_streaks(fact_of(inputs, as_of, tasks_for(inputs.membership)))
 
 
 def absence_code_mix(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from rollcall.plans import dashboard, reference_sql
 from rollcall.sources.tables import read_table
 
 
-@pytest.mark.parametrize("name", ["membership_anomalies", "mark_quarantine"])
+@pytest.mark.parametrize("name", ["membership_anomalies", "mark_quarantine", "absence_streaks"])
 def test_school_days_dealt_over_many_tasks(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
     src = os.path.join(data_root, "odd")

@@ -154,3 +154,10 @@ def test_polls_stored_as_a_folder(isolated, data_root, job):
     src = os.path.join(data_root, "odd")
     dst = stored_as_folder(src, "table_versions", 3, copy=["version_state"])
     assert_same_rows(job(isolated, dst), src, reference_sql(job.__name__))
+
+
+def test_daily_totals_of_marks_stored_as_a_folder(isolated, data_root):
+    src = os.path.join(data_root, "odd")
+    tables = ["membership_days", "attendance_code", "sis_students", "school_list", "school_terms"]
+    dst = stored_as_folder(src, "attendance_marks", 3, copy=tables)
+    assert_same_rows(streams.stream_daily_totals(isolated, dst), src, reference_sql("stream_daily_totals"))

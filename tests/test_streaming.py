@@ -161,3 +161,9 @@ def test_daily_totals_of_marks_stored_as_a_folder(isolated, data_root):
     tables = ["membership_days", "attendance_code", "sis_students", "school_list", "school_terms"]
     dst = stored_as_folder(src, "attendance_marks", 3, copy=tables)
     assert_same_rows(streams.stream_daily_totals(isolated, dst), src, reference_sql("stream_daily_totals"))
+
+
+def test_tenant_ingest_of_responses_stored_as_a_folder(isolated, data_root):
+    src = os.path.join(data_root, "odd")
+    dst = stored_as_folder(src, "tenant_responses", 3)
+    assert_same_rows(streams.stream_tenant_ingest(isolated, dst), src, reference_sql("stream_tenant_ingest"))

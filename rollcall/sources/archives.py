@@ -9,6 +9,7 @@ doubled quotes and line breaks, so rows are never split on line ends.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -42,17 +43,17 @@ TABLE_COLUMNS = {
 
 
 def _look_into(body):
-    """CSV member names and term of one ZIP body; no names when it is not a readable ZIP, no term without a student row."""
+    """CSV member names and term of one ZIP body, an Arrow value; no names when it is not a readable ZIP, no term without a student row."""
     import csv
     import io
     import zipfile
     import zlib
 
-    if body is None:
+    if not body.is_valid:
         return None, None
     csv.field_size_limit(2**31 - 1)
     try:
-        with zipfile.ZipFile(io.BytesIO(body)) as z:
+        with zipfile.ZipFile(pa.BufferReader(body.as_buffer())) as z:
             if z.testzip():  # reads every member; one that is damaged spoils the download
                 return None, None
             names = [n for n in z.namelist() if n.lower().endswith(".csv")]
@@ -67,25 +68,26 @@ def _look_into(body):
 
 def list_members(archives: DataFrame) -> DataFrame:
     """Add ``members`` (CSV member names; NULL for a failed or unreadable download) and ``term_name``."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.functions import arrow_udf
 
-    @pandas_udf("members array<string>, term_name string")
-    def look(body):
-        return pd.DataFrame([_look_into(b) for b in body], columns=["members", "term_name"])
+    @arrow_udf("struct<members:array<string>,term_name:string>")
+    def look(body: pa.Array) -> pa.Array:
+        kind = pa.struct([("members", pa.list_(pa.string())), ("term_name", pa.string())])
+        return pa.array([dict(zip(("members", "term_name"), _look_into(b), strict=True)) for b in body], kind)
 
     found = archives.withColumn("_found", look(F.when(F.col("http_status") == 200, F.col("body"))))
     return found.select(*archives.columns, "_found.members", "_found.term_name")
 
 
 def _parse_members(batches):
-    """mapInArrow body: for each (archive_id, member, body) row, emit the header row and every data row."""
+    """mapInArrow body: for each (archive_id, member, body) row, emit the header row and every data row.
+
+    Only the archive being read is taken out of the batch, so memory follows the largest one and not their sum.
+    """
     import csv
     import io
     import zipfile
 
-    import pyarrow as pa
-
     csv.field_size_limit(2**31 - 1)
     schema = pa.schema(
         [
@@ -102,10 +104,11 @@ def _parse_members(batches):
         return pa.RecordBatch.from_pylist(buf, schema=schema)
 
     for batch in batches:
-        for rec in batch.to_pylist():
+        keys = batch.select(["archive_id", "member"]).to_pylist()
+        for rec, body in zip(keys, batch.column("body"), strict=True):
             table = rec["member"][: -len(".csv")] if rec["member"].lower().endswith(".csv") else rec["member"]
             buf = []
-            with zipfile.ZipFile(io.BytesIO(rec["body"])) as z, z.open(rec["member"]) as raw:
+            with zipfile.ZipFile(pa.BufferReader(body.as_buffer())) as z, z.open(rec["member"]) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
                 reader = csv.reader(text)
                 header = next(reader, None)

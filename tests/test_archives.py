@@ -5,13 +5,16 @@ import datetime as dt
 import io
 import math
 import os
+import tracemalloc
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rollcall.plans import assessments
+from rollcall.sources.archives import _parse_members
 
 
 def brute_force(base):
@@ -143,3 +146,22 @@ def test_scores_by_school_matches_standard_library(spark, data_root):
         assert r.students == len({s for s, _ in vals})
         assert math.isclose(r.mean_score, sum(scores) / len(scores), rel_tol=1e-12)
         assert r.max_score == max(scores)
+
+
+def test_archives_leave_their_batch_one_at_a_time():
+    """A batch of large downloads needs little more memory than one of them."""
+    made_up = io.BytesIO()
+    with zipfile.ZipFile(made_up, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("Programs.csv", "TermName,Program\r\nFall 2023-2024,Reading\r\n")
+        z.writestr("padding.bin", bytes(20_000_000))
+    names = ["archive_id", "member", "body"]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3, 4]), pa.array(["Programs.csv"] * 4), pa.array([made_up.getvalue()] * 4, pa.binary())], names=names)
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        rows = sum(part.num_rows for part in _parse_members([batch]))
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert rows == 8
+    assert peak < 45_000_000

@@ -5,14 +5,16 @@ numbers give the base spans, which always stay. Wider generators propose
 overlapping candidates of any format, and gradient-boosted trees judge those
 that touch no base span by their format and by what stands around them.
 
-The trees learn what the strict patterns can't read. Each strict span of a
-bounded sample is rewritten in ways that the patterns miss (a phone number
+The trees learn what the strict patterns can't read. Each strict span of the
+texts is rewritten in ways that the patterns miss (a phone number
 without ``+``, a card number in dotted groups), which are the positive cases,
 and in ways that only look alike (dates, versions, prices, wrong check digits).
-These and the sample's own candidates of other shapes are the negative cases. The threshold is the lowest at which held-out cases are right 98 times in 100.
+These and the texts' own candidates of other shapes are the negative cases. The threshold is the lowest at which held-out cases are right 98 times in 100.
+All texts take part. Cases with equal features are counted first, so the trees
+are fitted on one weighted row for each format that occurs.
 
-Everything is a column expression over one scan: the fitted trees become
-nested conditions, so neither Python on the executors nor a shuffle is needed.
+Judging is a column expression over one scan: the fitted trees become nested
+conditions, so neither Python on the executors nor a shuffle is needed for it.
 """
 
 from __future__ import annotations
@@ -39,7 +41,6 @@ GENERATORS = {
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]", "number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){6}"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 CONTEXT_CHARS = 24
-SAMPLE_DOCS, SAMPLE_CHARS = 4000, 20_000
 PRECISION = 0.98
 TREES, DEPTH = 16, 4
 #: Digits or texts of strict spans, rewritten: pattern, and replacements that are personal data and ones that are not.
@@ -174,14 +175,20 @@ def rewritten(kind: Column, value: Column) -> Column:
     return F.when(kind == "phone", phones).when(kind == "card", F.concat(*card, forms(0, spoilt))).when(kind == "email", F.concat(*mail)).otherwise(forms(0, F.concat(F.lit("99"), value)))
 
 
+def with_context(found: DataFrame) -> DataFrame:
+    """``doc_id``, ``strict`` (the base spans with the text around them) and ``candidates`` of the texts that have any."""
+    strict = F.transform("base", lambda b: F.struct(*_in_context(F.col("text"), b)))
+    return found.where((F.size("base") > 0) | (F.size("candidates") > 0)).select("doc_id", strict.alias("strict"), "candidates")
+
+
 def training_cases(found: DataFrame) -> DataFrame:
-    """``doc_id``, ``x`` (a candidate) and ``label`` from texts with their base spans and candidates.
+    """``doc_id``, ``x`` (a candidate) and ``label`` from strict spans and candidates, as :func:`with_context` gives them.
 
     Whether a candidate of the texts is personal data isn't known if it has the
     shape of a positive case, so it is no negative case then.
     """
     own = found.select("doc_id", F.explode("candidates").alias("x"), F.lit(0.0).alias("label"))
-    strict = found.select("doc_id", F.explode(F.transform("base", lambda b: F.struct(*_in_context(F.col("text"), b)))).alias("b"))
+    strict = found.select("doc_id", F.explode("strict").alias("b"))
     forms = strict.select("doc_id", "b", F.explode(rewritten(F.col("b.kind"), F.col("b.value"))).alias("form"))
     wide = F.when(F.col("b.kind") == "email", "email").otherwise("number").alias("kind")
     x = F.struct("b.start", "b.end", wide, F.col("form.value").alias("value"), "b.before", "b.after")
@@ -200,26 +207,25 @@ def _condition(node, features: list[Column]) -> Column:
     return F.when(features[split.featureIndex()] <= float(split.threshold()), left).otherwise(right)
 
 
-def fit_candidates(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int = 5) -> Callable[[Column], Column] | None:
-    """Train the trees on a bounded sample; returns the test for a candidate's features, or None if nothing can be learnt.
+def counted_cases(docs: DataFrame) -> DataFrame:
+    """The cases of all texts: ``held`` (kept back for the threshold), ``label``, a column for each feature, and ``weight``, how many cases are alike."""
+    spans = training_cases(stored(with_context(with_candidates(with_base_spans(docs))), "spans"))
+    features = [f.alias(f"f{k}") for k, f in enumerate(_features(F.col("x")))]
+    rows = spans.select((F.xxhash64("doc_id") % 3 == 0).alias("held"), "label", *features)
+    return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight"))
 
-    The sample are documents of at most 20,000 characters in the order of a hash.
-    """
+
+def fit_candidates(docs: DataFrame, seed: int = 5) -> Callable[[Column], Column] | None:
+    """Train the trees on all texts; returns the test for a candidate's features, or None if nothing can be learnt."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    ids = docs.where("doc_id is not null").where(F.length("text") <= SAMPLE_CHARS).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-    # At most ``sample_docs`` ids. The texts are written first, so that the patterns read no others.
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "sample")
-    spans = training_cases(stored(with_candidates(with_base_spans(sample)), "spans"))
-    features = _features(F.col("x"))
-    names = [f"f{k}" for k in range(len(features))]
-    rows = spans.select((F.xxhash64("doc_id") % 3 == 0).alias("held"), "label", *(f.alias(n) for f, n in zip(features, names, strict=True)))
-    rows = stored(rows, "candidates")
+    rows = stored(counted_cases(docs), "cases")
+    names = [n for n in rows.columns if n not in ("held", "label", "weight")]
     if rows.where("not held").select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed).fit(vectors.where("not held"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed, weightCol="weight").fit(vectors.where("not held"))
     trees = [(tree._java_obj.rootNode(), weight) for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
 
     def margin(values: list[Column]) -> Column:
@@ -228,16 +234,16 @@ def fit_candidates(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int =
             total = total + F.lit(float(weight)) * _condition(root, values)
         return total
 
-    scored = rows.where("held").select(margin([F.col(n) for n in names]).alias("margin"), "label")
-    levels = scored.groupBy("margin").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("margin")).collect()
+    scored = rows.where("held").select(margin([F.col(n) for n in names]).alias("margin"), "label", "weight")
+    levels = scored.groupBy("margin").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("margin")).collect()
     right, seen, threshold = 0.0, 0, None
-    for row in levels:  # at most one row for each leaf combination of a bounded sample
+    for row in levels:  # at most one row for each combination of leaves
         right, seen = right + row["right"], seen + row["all"]
         if right >= PRECISION * seen:
             threshold = row["margin"]
     if threshold is None:
         return None
-    return lambda values: margin([values[k] for k in range(len(features))]) >= max(threshold, 1e-9)
+    return lambda values: margin([values[k] for k in range(len(names))]) >= max(threshold, 1e-9)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

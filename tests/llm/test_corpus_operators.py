@@ -309,6 +309,15 @@ def test_trees_find_numbers_that_the_strict_patterns_miss(spark):
     assert len(found) == 724
 
 
+def test_trees_learn_from_every_text(spark):
+    """Long texts and any number of them take part. The number and address are made up for the test."""
+    text = "call +1 (212) 333-4455 or write to x@mail.example.com, version 1.22.333.4"
+    weight = lambda texts: personal_data.counted_cases(frame(spark, [*enumerate(texts)])).groupBy().sum("weight").first()[0]
+    one = weight(["word " * 5000 + text])
+    assert one > 20
+    assert weight([text] * 4100) == 4100 * one
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"), ("a/b/d.py", "# Licensed under the Apache License, Version 2.0"),
              ("e/f.py", None), ("COPYING", "GNU General Public License, version 3"), (None, "MIT License"), ("a/b/c.py", "x = 1")]

@@ -49,9 +49,9 @@ def publish_version(spark: SparkSession, base_dir: str, root: str, as_of: dt.dat
 
 def changed_rows(before: DataFrame | None, now: DataFrame) -> DataFrame:
     """One row: ``rows`` of ``now``, and how many it has ``added`` to and ``removed`` from ``before``; repeated rows count each time."""
-    both = now.withColumn("_now", F.lit(1))
-    if before is not None:
-        both = both.unionByName(before.withColumn("_now", F.lit(-1)))
+    if before is None:  # every row is new, so none has to be looked up
+        return now.agg(F.count("*").alias("rows"), F.count("*").alias("added"), F.lit(0).cast("bigint").alias("removed"))
+    both = now.withColumn("_now", F.lit(1)).unionByName(before.withColumn("_now", F.lit(-1)))
     each = both.groupBy(*now.columns).agg(F.sum("_now").alias("_more"), F.count_if(F.col("_now") == 1).alias("_rows"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
     return each.agg(

@@ -44,3 +44,12 @@ def test_repeated_rows_count_each_time(spark):
     three = spark.createDataFrame([(1, None)] * 3, "a int, b string")
     assert tuple(mart_versions.changed_rows(one, three).first()) == (3, 2, 1)
     assert tuple(mart_versions.changed_rows(one, one.limit(0)).first()) == (0, 0, 2)
+
+
+def test_first_version_is_counted_without_moving_its_rows(spark, capsys):
+    rows = spark.createDataFrame([(1, None)] * 3, "a int, b string")
+    found = mart_versions.changed_rows(None, rows)
+    assert tuple(found.first()) == (3, 3, 0)
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.plans import sis_mirror
 from rollcall.plans.fetching import catch_up_days, fetch_tables, load_in_ranges
 from rollcall.plans.sis_mirror import IncompleteSliceError
 from rollcall.sources.service import ask
@@ -49,6 +50,15 @@ def test_slices_are_published_only_when_complete(spark, tmp_path):
     assert published == {"cc": 4, "terms": 3}
 
 
+def test_many_tasks_publish_a_large_slice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sis_mirror, "TASK_ROWS", 20)
+    root, slices = str(tmp_path / "tables"), spark.createDataFrame([("cc", None)], "table_name string, query_expression string")
+    got = fetch_tables(spark, slices, {"cc": ["a"]}, paging_service({"cc": 195}), root, page_size=10, wait=0)
+    written = spark.read.json(f"{root}/slices")
+    assert sorted(r.record_id for r in got.collect()) == sorted(r.record_id for r in written.collect()) == list(range(195))
+    assert len(written.inputFiles()) > 3
+
+
 def test_no_secret_reaches_rows(spark, tmp_path):
     requests = spark.createDataFrame([("cc", "page", 2, 10)], "table_name string, kind string, page int, page_size int")
     answer = ask(requests, paging_service({"cc": 25}, broken=(2,)), wait=0).first()
